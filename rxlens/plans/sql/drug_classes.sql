@@ -1,0 +1,17 @@
+-- Each medication row with the class of its first matching ingredient rule.
+SELECT id AS medication_id, patient_id, description, start, stop,
+       CASE
+         WHEN description ILIKE '%warfarin%' THEN 'anticoagulant'
+         WHEN description ILIKE '%clopidogrel%' THEN 'antiplatelet'
+         WHEN description ILIKE '%ibuprofen%' OR description ILIKE '%naproxen%'
+              OR description ILIKE '%aspirin%' THEN 'NSAID'
+         WHEN description ILIKE '%lisinopril%' OR description ILIKE '%enalapril%'
+              OR description ILIKE '%ramipril%' THEN 'ACE_inhibitor'
+         WHEN description ILIKE '%diazepam%' OR description ILIKE '%lorazepam%'
+              OR description ILIKE '%clonazepam%' THEN 'benzodiazepine'
+         WHEN description ILIKE '%hydrocodone%' OR description ILIKE '%oxycodone%'
+              OR description ILIKE '%tramadol%' THEN 'opioid'
+         WHEN description ILIKE '%verapamil%' THEN 'calcium_channel_blocker'
+         WHEN description ILIKE '%simvastatin%' OR description ILIKE '%atorvastatin%' THEN 'statin'
+       END AS drug_class
+FROM medications

@@ -1,0 +1,29 @@
+-- Pairs of one patient's classified rows whose closed intervals overlap, lower id first.
+, classified AS (
+  SELECT * FROM (
+    SELECT id, patient_id, start, stop,
+           CASE
+             WHEN description ILIKE '%warfarin%' THEN 'anticoagulant'
+             WHEN description ILIKE '%clopidogrel%' THEN 'antiplatelet'
+             WHEN description ILIKE '%ibuprofen%' OR description ILIKE '%naproxen%'
+                  OR description ILIKE '%aspirin%' THEN 'NSAID'
+             WHEN description ILIKE '%lisinopril%' OR description ILIKE '%enalapril%'
+                  OR description ILIKE '%ramipril%' THEN 'ACE_inhibitor'
+             WHEN description ILIKE '%diazepam%' OR description ILIKE '%lorazepam%'
+                  OR description ILIKE '%clonazepam%' THEN 'benzodiazepine'
+             WHEN description ILIKE '%hydrocodone%' OR description ILIKE '%oxycodone%'
+                  OR description ILIKE '%tramadol%' THEN 'opioid'
+             WHEN description ILIKE '%verapamil%' THEN 'calcium_channel_blocker'
+             WHEN description ILIKE '%simvastatin%' OR description ILIKE '%atorvastatin%' THEN 'statin'
+           END AS drug_class
+    FROM medications
+  ) t WHERE drug_class IS NOT NULL
+)
+SELECT a.patient_id, a.id AS medication_id_a, b.id AS medication_id_b,
+       a.drug_class AS drug_class_a, b.drug_class AS drug_class_b
+FROM classified a
+JOIN classified b
+  ON a.patient_id = b.patient_id
+ AND a.id < b.id
+ AND (b.stop IS NULL OR a.start <= b.stop)
+ AND (a.stop IS NULL OR b.start <= a.stop)

@@ -1,0 +1,15 @@
+-- Per patient, code and description: gapped fills + 1, the largest gap, any gap over 30 days.
+, gaps AS (
+  SELECT patient_id, code, description,
+         CAST(start AS DATE) - CAST(LAG(stop) OVER w AS DATE) AS gap_days,
+         LAG(stop) OVER w AS previous_stop
+  FROM medications
+  WHERE description ILIKE '%oral tablet%'
+  WINDOW w AS (PARTITION BY patient_id, code ORDER BY start, id)
+)
+SELECT patient_id, code, description,
+       CAST(COUNT(*) + 1 AS BIGINT) AS total_fills,
+       CAST(MAX(gap_days) AS INTEGER) AS max_gap_days,
+       BOOL_OR(gap_days > 30) AS has_treatment_gap
+FROM gaps WHERE previous_stop IS NOT NULL
+GROUP BY patient_id, code, description
