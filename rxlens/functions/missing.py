@@ -34,6 +34,31 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 
+def _quoted(tokens: tuple[str, ...]) -> str:
+    return ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in tokens)
+
+
+def clean_missing_sql(name: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
+    """SQL text of :func:`clean_missing` for the column called ``name``."""
+    ref = "`" + name.replace("`", "``") + "`"
+    return f"CASE WHEN {ref} IN ({_quoted(tokens)}) THEN NULL ELSE {ref} END"
+
+
+def clean_column(name: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """The column called ``name`` with missing markers nulled, as one expression.
+
+    Built from SQL text so that a wide table costs one call per column to construct, not one
+    per token.
+    """
+    return F.expr(clean_missing_sql(name, tokens))
+
+
+def missing_column(name: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """True when the column called ``name`` is null or a missing marker, as one expression."""
+    ref = "`" + name.replace("`", "``") + "`"
+    return F.expr(f"({ref} IS NULL OR {ref} IN ({_quoted(tokens)}))")
+
+
 def is_missing(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """True when ``col`` is null or exactly one of ``tokens``; never null itself."""
     return col.isNull() | col.isin(*tokens)

@@ -17,11 +17,19 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def parse_or_fail(text: Column, type_name: str, label: str) -> Column:
     """Cast non-null ``text`` to ``type_name``; raise if a non-null value does not parse."""
-    parsed = text.try_cast(type_name)
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unreadable {type_name} in {label}: "), text)),
-    ).otherwise(parsed)
+    return F.coalesce(
+        text.try_cast(type_name),
+        F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"unreadable {type_name} in {label}: "), text))),
+    )
+
+
+def parse_or_fail_sql(text_sql: str, type_name: str, label: str) -> str:
+    """SQL text of :func:`parse_or_fail` over the SQL expression ``text_sql``."""
+    msg = f"unreadable {type_name} in {label}: ".replace("'", "\\'")
+    return (
+        f"coalesce(try_cast({text_sql} AS {type_name}), "
+        f"CASE WHEN ({text_sql}) IS NOT NULL THEN raise_error(concat('{msg}', {text_sql})) END)"
+    )
 
 
 def read_decimal_number(text: Column) -> Column:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlens.functions.missing import clean_missing
-from rxlens.functions.parse import parse_or_fail, read_decimal_number
+from rxlens.functions.missing import clean_column, clean_missing_sql
+from rxlens.functions.parse import parse_or_fail_sql, read_decimal_number
 from rxlens.sources import specs
 from rxlens.sources.extracts import extract_path, require_columns, scan_extract
 from rxlens.sources.row_ids import with_file_order_id
@@ -22,10 +22,10 @@ from rxlens.sources.specs import SPARK_TYPES, Field, TableSpec
 
 def typed_column(field: Field, label: str) -> Column:
     """The load expression for one declared column read from the extract."""
-    text = clean_missing(F.col(f"`{field.source}`"))
     if field.kind == "text":
-        return text.alias(field.name)
-    return parse_or_fail(text, SPARK_TYPES[field.kind], f"{label}.{field.source}").alias(field.name)
+        return clean_column(field.source).alias(field.name)
+    text = clean_missing_sql(field.source)
+    return F.expr(parse_or_fail_sql(text, SPARK_TYPES[field.kind], f"{label}.{field.source}")).alias(field.name)
 
 
 def split_value(value: Column, tag: Column) -> tuple[Column, Column]:
@@ -59,9 +59,7 @@ def load_extract(raw: DataFrame, spec: TableSpec, input_files: int | None = None
         if f.name == "id" and spec.surrogate_id:
             cols.append(F.col("_rx_id").alias("id"))
         elif f.name == "value_numeric":
-            numeric, text = split_value(
-                clean_missing(F.col("value")), clean_missing(F.col("type"))
-            )
+            numeric, text = split_value(clean_column("value"), clean_column("type"))
             cols += [numeric, text]
         elif f.name == "value_text":
             continue
@@ -142,8 +140,18 @@ class Tables:
             self._raw[extract] = raw_extract(self.spark, self.source_dir, extract, self.fmt)
         return self._raw[extract]
 
-    def all(self) -> dict[str, DataFrame]:
-        return {s.table: self.table(s.table) for s in specs.TABLES}
+    def all(self) -> "Tables":
+        """This object, which reads like a mapping of table name to loaded table."""
+        return self
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.table(name)
+
+    def __contains__(self, name: str) -> bool:
+        return name in specs.BY_TABLE
+
+    def keys(self) -> list[str]:
+        return [s.table for s in specs.TABLES]
 
     @property
     def patients(self) -> DataFrame:
