@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlens.functions.constants import constant_table, sql_literal
 from rxlens.operators.intervals import DEFAULT_BIN_DAYS, overlapping_pairs
 
 # Ingredient rules in priority order: (drug class, ingredient substrings).
@@ -41,14 +42,17 @@ def ingredients(class_rules=CLASS_RULES) -> list[tuple[str, str]]:
     return [(ing, cls) for cls, ings in class_rules for ing in ings]
 
 
-def drug_class(description: Column, class_rules=CLASS_RULES) -> Column:
-    """The class of the first rule whose ingredient occurs in ``description``, else null."""
-    text = F.lower(description)
-    expr = None
-    for ing, cls in ingredients(class_rules):
-        cond = text.contains(ing.lower())
-        expr = F.when(cond, F.lit(cls)) if expr is None else expr.when(cond, F.lit(cls))
-    return expr
+def drug_class(description: str = "description", class_rules=CLASS_RULES) -> Column:
+    """The class of the first rule whose ingredient occurs in column ``description``, else null.
+
+    One searched CASE over the lower-cased text, in rule order (built as a single expression).
+    """
+    text = f"lower(`{description}`)"
+    arms = " ".join(
+        f"WHEN contains({text}, {sql_literal(ing.lower())}) THEN {sql_literal(cls)}"
+        for ing, cls in ingredients(class_rules)
+    )
+    return F.expr(f"CASE {arms} END")
 
 
 def classify(meds: DataFrame, class_rules=CLASS_RULES) -> DataFrame:
@@ -59,7 +63,7 @@ def classify(meds: DataFrame, class_rules=CLASS_RULES) -> DataFrame:
         "description",
         "start",
         "stop",
-        drug_class(F.col("description"), class_rules).alias("drug_class"),
+        drug_class("description", class_rules).alias("drug_class"),
     )
 
 
@@ -70,13 +74,13 @@ def classified_only(classified: DataFrame) -> DataFrame:
 
 def interaction_rules(spark: SparkSession, rules=INTERACTION_RULES) -> DataFrame:
     """The interaction rules as a small DataFrame (class_a, class_b, interaction_risk)."""
-    return spark.createDataFrame(list(rules), "class_a string, class_b string, interaction_risk string")
+    return constant_table(spark, list(rules), "class_a string, class_b string, interaction_risk string")
 
 
 def mirrored_rules(spark: SparkSession, rules=INTERACTION_RULES) -> DataFrame:
     """Each rule in both orders, once: (drug_class, partner_class, interaction_risk)."""
     both = {(a, b, r) for a, b, r in rules} | {(b, a, r) for a, b, r in rules}
-    return spark.createDataFrame(sorted(both), "drug_class string, partner_class string, interaction_risk string")
+    return constant_table(spark, sorted(both), "drug_class string, partner_class string, interaction_risk string")
 
 
 def overlapping_medications(meds: DataFrame, class_rules=CLASS_RULES, bin_days: int = DEFAULT_BIN_DAYS) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxlens.functions.constants import constant_table
 from rxlens.operators import profiling as P
 from rxlens.plans.interactions import CLASS_RULES, ingredients
 from rxlens.sources import specs
@@ -72,8 +73,9 @@ def ingredient_coverage(meds: DataFrame, class_rules=CLASS_RULES) -> DataFrame:
     """Per rule ingredient, in rule order: matching rows and distinct codes (zeros kept).
 
     Each row is matched against every ingredient at once and exploded to the ones it names,
-    so a combination product counts for all its ingredients; the ingredient list is a
-    handful of literals, not a join.
+    so a combination product counts for all its ingredients. The per-ingredient totals (at
+    most one row per ingredient) are then attached to the rule list so that absent
+    ingredients show zeros.
     """
     pairs = ingredients(class_rules)
     text = F.lower(F.col("description"))
@@ -83,8 +85,8 @@ def ingredient_coverage(meds: DataFrame, class_rules=CLASS_RULES) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"), F.countDistinct("code").alias("codes")
     )
     spark = meds.sparkSession
-    listed = spark.createDataFrame(
-        [(i, c, n) for n, (i, c) in enumerate(pairs)], "ingredient string, drug_class string, _rx_order int"
+    listed = constant_table(
+        spark, [(i, c, n) for n, (i, c) in enumerate(pairs)], "ingredient string, drug_class string, _rx_order int"
     )
     return (
         listed.join(stats, "ingredient", "left")

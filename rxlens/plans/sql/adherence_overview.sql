@@ -1,0 +1,29 @@
+-- Headline counts of the adherence analysis.
+, gaps AS (
+  SELECT patient_id, code, description,
+         CAST(start AS DATE) - CAST(LAG(stop) OVER w AS DATE) AS gap_days,
+         LAG(stop) OVER w AS previous_stop
+  FROM medications
+  WHERE description ILIKE '%oral tablet%'
+  WINDOW w AS (PARTITION BY patient_id, code ORDER BY start, id)
+), summary AS (
+  SELECT patient_id, code, description,
+         COUNT(*) + 1 AS total_fills, MAX(gap_days) AS max_gap_days,
+         BOOL_OR(gap_days > 30) AS has_treatment_gap
+  FROM gaps WHERE previous_stop IS NOT NULL
+  GROUP BY patient_id, code, description
+)
+, adh AS (
+SELECT s.patient_id, p.gender, s.description AS medication,
+       CAST(s.total_fills AS BIGINT) AS total_fills,
+       CAST(s.max_gap_days AS INTEGER) AS max_gap_days,
+       CASE WHEN s.has_treatment_gap THEN 'non-adherent' ELSE 'adherent' END AS adherence_status
+FROM summary s JOIN patients p ON p.id = s.patient_id
+WHERE s.total_fills >= 5
+)
+SELECT CAST(COUNT(*) AS BIGINT) AS pairs, CAST(COUNT(DISTINCT patient_id) AS BIGINT) AS patients,
+       CAST(COUNT(*) FILTER (WHERE adherence_status = 'adherent') AS BIGINT) AS adherent_pairs,
+       CAST(COUNT(*) FILTER (WHERE adherence_status = 'non-adherent') AS BIGINT) AS nonadherent_pairs,
+       CAST(COUNT(DISTINCT patient_id) FILTER (WHERE adherence_status = 'non-adherent') AS BIGINT) AS nonadherent_patients,
+       CAST(MAX(max_gap_days) AS INTEGER) AS max_gap_days
+FROM adh

@@ -1,0 +1,26 @@
+-- Headline counts of the adverse-event analysis.
+, exposure AS (
+  SELECT e.id AS encounter_id, e.patient_id, e.encounterclass, e.start AS encounter_start,
+         m.code AS medication_code, m.description AS medication_description
+  FROM encounters e
+  JOIN medications m
+    ON m.patient_id = e.patient_id
+   AND m.start <= e.start
+   AND (m.stop IS NULL OR e.start <= m.stop)
+   AND m.encounter_id <> e.id
+  WHERE e.encounterclass IN ('inpatient', 'emergency')
+), counted AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY encounter_id) AS concurrent_medication_count
+  FROM exposure
+)
+, ae AS (
+SELECT c.patient_id, p.gender, c.encounter_id, c.encounterclass, c.encounter_start,
+       c.medication_code, c.medication_description,
+       CAST(c.concurrent_medication_count AS BIGINT) AS concurrent_medication_count,
+       CASE WHEN c.concurrent_medication_count >= 10 THEN 'excessive polypharmacy'
+            WHEN c.concurrent_medication_count >= 5 THEN 'polypharmacy'
+            ELSE 'low' END AS severity
+FROM counted c JOIN patients p ON p.id = c.patient_id
+)
+SELECT CAST(COUNT(DISTINCT encounter_id) AS BIGINT) AS flagged_encounters, CAST(COUNT(*) AS BIGINT) AS exposure_rows,
+       CAST(MAX(concurrent_medication_count) AS BIGINT) AS max_concurrent FROM ae
