@@ -56,19 +56,22 @@ def previous_in_order(
     b = "_rx_bin"
     binned = df.withColumn(b, day_bin(F.col(time_col), bin_days))
     in_bin = Window.partitionBy(*keys, b).orderBy(time_col, tie_col)
-    windowed = binned.withColumn("_rx_in_lag", F.lag(value_col).over(in_bin)).withColumn(
-        "_rx_first", F.lag(tie_col).over(in_bin).isNull()
-    )
-    last_per_bin = windowed.groupBy(*keys, b).agg(
-        F.max_by(F.col(value_col), F.struct(time_col, tie_col)).alias("_rx_last")
+    windowed = binned.select(
+        "*",
+        F.lag(value_col).over(in_bin).alias("_rx_in_lag"),
+        F.lag(tie_col).over(in_bin).isNull().alias("_rx_first"),
+        F.lead(tie_col).over(in_bin).isNull().alias("_rx_final"),
     )
+    # The last row of each bin is known inside the same window, so the per-bin table needs no
+    # second scan or aggregate: it is a filter over the windowed rows.
+    last_per_bin = windowed.where(F.col("_rx_final")).select(*keys, b, F.col(value_col).alias("_rx_last"))
     carried = last_per_bin.select(
         *keys, b, F.lag("_rx_last").over(Window.partitionBy(*keys).orderBy(b)).alias("_rx_carry")
     )
     joined = windowed.join(carried, [*keys, b])
     return joined.withColumn(
         out_col, F.when(F.col("_rx_first"), F.col("_rx_carry")).otherwise(F.col("_rx_in_lag"))
-    ).drop(b, "_rx_in_lag", "_rx_first", "_rx_carry")
+    ).drop(b, "_rx_in_lag", "_rx_first", "_rx_final", "_rx_carry")
 
 
 def point_in_interval_join(
