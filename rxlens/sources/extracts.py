@@ -84,9 +84,16 @@ def scan_csv_extract(
         .schema(schema)
         .csv(paths)
     )
+    # The message also lists every header column's value. That keeps all columns in the scan's
+    # required schema, so the parser checks each row's field count (with pruned columns it
+    # would not notice a ragged row), and a scan never reads only the corrupt-record column,
+    # which Spark refuses.
     checked = F.when(
         F.col("_rx_corrupt").isNotNull(),
-        F.raise_error(F.concat(F.lit("malformed CSV row: "), F.col("_rx_corrupt"))),
+        F.raise_error(F.concat(
+            F.lit("malformed CSV row: "), F.col("_rx_corrupt"), F.lit(" parsed as: "),
+            F.concat_ws("|", *[F.col(f"`{c}`") for c in header]),
+        )),
     )
     cols = [F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in needed]
     extra = []
