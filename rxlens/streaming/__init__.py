@@ -1,0 +1,9 @@
+"""Streaming entry points: none.
+
+Health-record extracts arrive as complete deliveries that replace the previous load, and every
+analysis needs a patient's whole history (previous fills, medications active at a visit,
+overlapping prescriptions), so all jobs in this library are batch jobs over the full tables.
+There is no incremental input and no late-data rule to apply, hence no Structured Streaming
+query here; the refresh job's publish-then-commit runs (see ``rxlens.plans.store``) give
+readers the consistent, versioned view a stream sink would otherwise provide.
+"""
