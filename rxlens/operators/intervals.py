@@ -7,9 +7,10 @@ joins. Each operator here adds a time bin to the key (``bin_days`` wide, counted
 days so that the session time zone never matters):
 
 * :func:`previous_in_order` is an exact ``lag`` over (entity, time, tie-breaker). Rows are
-  windowed inside their bin; the first row of a bin takes the last value of the nearest earlier
-  bin from a table with one row per (entity, bin). That table holds at most
-  (time range / bin width) rows per entity, however many rows the entity has.
+  windowed in blocks of one time value and a bounded run of tie-breakers (so copies stacked at
+  one instant are cut up too); one row per block is then lagged inside its day bin, and the
+  first block of a bin takes the last value of the nearest earlier bin from a table with one
+  row per (entity, bin). No window group grows with the size of an entity's history.
 * :func:`point_in_interval_join` repeats each interval once per bin it covers and joins points
   on (entity, bin). A point has one bin, so each match is found exactly once.
 * :func:`overlapping_pairs` repeats both sides per covered bin and keeps a pair only in the bin
@@ -39,6 +40,9 @@ def covered_bins(lo: Column, hi: Column) -> Column:
     return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
 
 
+DEFAULT_TIE_CHUNK = 100_000
+
+
 def previous_in_order(
     df: DataFrame,
     keys: list[str],
@@ -47,11 +51,49 @@ def previous_in_order(
     value_col: str,
     out_col: str,
     bin_days: int = 1,
+    tie_chunk: int = DEFAULT_TIE_CHUNK,
 ) -> DataFrame:
     """Add ``out_col`` = ``value_col`` of the row just before, per ``keys``, in (time, tie) order.
 
-    Equal to ``lag(value) over (partition by keys order by time, tie)``; ``tie_col`` must be
-    unique and non-null. Null when the row is first for its keys.
+    Equal to ``lag(value) over (partition by keys order by time, tie)``; ``tie_col`` must be a
+    unique, non-null integer. Null when the row is first for its keys.
+
+    Every window group is bounded. Rows are first windowed in groups of one time value and one
+    block of ``tie_chunk`` consecutive tie values, so even a huge set of copies at one instant
+    is cut into blocks. The last value of each block then takes its predecessor from the block
+    before, found with :func:`_previous_by_day` over one row per block.
+    """
+    chunk = "_rx_chunk"
+    fine = [*keys, time_col, chunk]
+    rows = df.withColumn(chunk, F.expr(f"`{tie_col}` div {int(tie_chunk)}"))
+    in_block = Window.partitionBy(*fine).orderBy(tie_col)
+    windowed = rows.select(
+        "*",
+        F.lag(value_col).over(in_block).alias("_rx_in_lag"),
+        F.lag(tie_col).over(in_block).isNull().alias("_rx_first"),
+        F.lead(tie_col).over(in_block).isNull().alias("_rx_final"),
+    )
+    blocks = windowed.where(F.col("_rx_final")).select(*fine, F.col(value_col).alias("_rx_last"))
+    carried = _previous_by_day(blocks, keys, time_col, chunk, "_rx_last", "_rx_block_prev", bin_days)
+    joined = windowed.join(carried.select(*fine, "_rx_block_prev"), fine)
+    return joined.withColumn(
+        out_col, F.when(F.col("_rx_first"), F.col("_rx_block_prev")).otherwise(F.col("_rx_in_lag"))
+    ).drop(chunk, "_rx_in_lag", "_rx_first", "_rx_final", "_rx_block_prev")
+
+
+def _previous_by_day(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    tie_col: str,
+    value_col: str,
+    out_col: str,
+    bin_days: int = 1,
+) -> DataFrame:
+    """The lag of :func:`previous_in_order`, computed per (keys, day bin) plus a carry table.
+
+    Groups hold one entity's rows of one bin; the carry table holds one row per (entity, bin),
+    at most (time range / bin width) per entity.
     """
     b = "_rx_bin"
     binned = df.withColumn(b, day_bin(F.col(time_col), bin_days))

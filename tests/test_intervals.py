@@ -45,13 +45,18 @@ def _rows(n: int, seed: int = 7):
 SCHEMA = "id bigint, patient string, code string, start timestamp_ntz, stop timestamp_ntz"
 
 
-@pytest.mark.parametrize("bin_days", [1, 7, 30, 3650])
-def test_previous_in_order_equals_lag(spark, bin_days):
-    df = spark.createDataFrame(_rows(300), SCHEMA)
+@pytest.mark.parametrize("bin_days,tie_chunk", [(1, 100_000), (7, 3), (30, 1), (3650, 2)])
+def test_previous_in_order_equals_lag(spark, bin_days, tie_chunk):
+    rows = _rows(300)
+    # Many exact copies of one fill at one instant, under consecutive and scattered ids.
+    copy = rows[10][1:]
+    rows += [(1000 + i, *copy) for i in range(25)] + [(5000 + 7 * i, *copy) for i in range(10)]
+    df = spark.createDataFrame(rows, SCHEMA)
     expected = df.withColumn(
         "prev", F.lag("stop").over(Window.partitionBy("patient", "code").orderBy("start", "id"))
     )
-    got = previous_in_order(df, ["patient", "code"], "start", "id", "stop", "prev", bin_days)
+    got = previous_in_order(df, ["patient", "code"], "start", "id", "stop", "prev", bin_days, tie_chunk)
+    assert got.count() == df.count()
     assert sorted(got.select("id", "prev").collect()) == sorted(expected.select("id", "prev").collect())
 
 
