@@ -1,7 +1,9 @@
 """Full refresh: load all seven extracts, check every constraint, then replace the tables.
 
-Nothing is written until the four constraint checks come back clean, so a bad delivery leaves
-the previously published tables untouched. The seven typed tables are then written parents
+Nothing is written to the tables' location until the four constraint checks come back clean, so
+a bad delivery leaves the previously published tables untouched. Each extract is parsed once
+and checkpointed (reliably, in ``spark.checkpoint.dir``); the checks and the write both read
+the checkpoint instead of re-parsing the raw text. The seven typed tables are then written parents
 first (patients, encounters, then the event tables) as one run of :mod:`rxlens.plans.store`,
 which becomes visible to readers only once all seven are complete.
 
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlens.functions.constants import constant_table
 from rxlens.plans import integrity
 from rxlens.plans.store import publish
 from rxlens.sources import specs
@@ -41,12 +44,13 @@ def full_refresh(spark: SparkSession, source_dir: str, target_root: str, fmt: st
     fails on a missing column or an unreadable date, timestamp or number.
     """
     source = Tables(spark, source_dir, fmt)
-    tables = source.all()
-    findings = constraint_findings(tables, source.raw("patient_extract"))
+    # Parse each extract once: the typed rows are checkpointed to the cluster's shared
+    # checkpoint folder (cutting the lineage back to the raw text), and both the constraint
+    # checks and the publish read them from there. An unreadable value fails here.
+    staged = {s.table: source.table(s.table).checkpoint(eager=True) for s in specs.TABLES}
+    findings = constraint_findings(staged, source.raw("patient_extract"))
     broken = {k: v for k, v in findings.items() if v}
     if broken:
         raise ConstraintViolation(f"constraint violations, nothing written: {broken}")
-    counts = publish(spark, {s.table: tables[s.table] for s in specs.TABLES}, target_root, run_id)
-    return spark.createDataFrame(
-        [(s.table, counts[s.table]) for s in specs.TABLES], "table_name string, row_count bigint"
-    )
+    counts = publish(spark, {s.table: staged[s.table] for s in specs.TABLES}, target_root, run_id)
+    return constant_table(spark, [(s.table, counts[s.table]) for s in specs.TABLES], "table_name string, row_count bigint")

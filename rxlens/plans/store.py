@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rxlens.functions.constants import constant_table
+
 MARKER = "_committed"
 
 
@@ -43,8 +45,8 @@ def publish(spark: SparkSession, frames: dict[str, DataFrame], root: str, run_id
     counts: dict[str, int] = {}
     for name, df in frames.items():
         counts[name] = write_counted(df, f"{base}/{name}")
-    marker = spark.createDataFrame([(run_id, name, n) for name, n in counts.items()],
-                                   "run_id string, table_name string, row_count bigint")
+    marker = constant_table(spark, [(run_id, name, n) for name, n in counts.items()],
+                            "run_id string, table_name string, row_count bigint")
     marker.coalesce(1).write.mode("errorifexists").json(f"{base}/{MARKER}")
     return counts
 
