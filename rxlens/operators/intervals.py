@@ -124,6 +124,7 @@ def point_in_interval_join(
     start_col: str,
     stop_col: str,
     bin_days: int = DEFAULT_BIN_DAYS,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs of a point and an interval of the same ``key`` with start <= point <= stop.
 
@@ -131,10 +132,14 @@ def point_in_interval_join(
     start) contains no point. ``points`` and ``intervals`` must not share column names other
     than ``key``. The result carries both sides' columns plus ``_rx_bin``, the point's bin,
     which together with ``key`` clusters every point's matches in one partition.
+
+    ``latest`` optionally gives a cheaper source of the latest point time (one column, at
+    least as late as every point); by default it is taken from ``points``.
     """
     pb = day_bin(F.col(point_col), bin_days)
     pts = points.withColumn("_rx_bin", pb)
-    last_bin = pts.agg(F.max("_rx_bin")).scalar()
+    source = latest if latest is not None else points.select(point_col)
+    last_bin = source.agg(F.max(day_bin(F.col(source.columns[0]), bin_days))).scalar()
     lo = day_bin(F.col(start_col), bin_days)
     hi = F.when(F.col(stop_col).isNull(), last_bin).otherwise(day_bin(F.col(stop_col), bin_days))
     valid = intervals.where(F.col(stop_col).isNull() | (F.col(start_col) <= F.col(stop_col)))
@@ -172,10 +177,10 @@ def overlapping_pairs(
         return df.withColumn("_rx_lo" + s, F.when(stop < start, stop).otherwise(start))
 
     left, right = reach(side(a, "_a"), "_a"), reach(side(b, "_b"), "_b")
-    ends = F.greatest(F.col(start_col), F.coalesce(F.col(stop_col), F.col(start_col)))
-    last_bin = F.greatest(
-        a.agg(F.max(day_bin(ends, bin_days))).scalar(), b.agg(F.max(day_bin(ends, bin_days))).scalar()
-    )
+    # One scalar subquery over both sides' bare time columns bounds every open-ended interval.
+    ends = F.greatest(F.col(start_col), F.coalesce(F.col(stop_col), F.col(start_col))).alias("_rx_end")
+    both = a.select(ends) if a is b else a.select(ends).unionByName(b.select(ends))
+    last_bin = both.agg(F.max(day_bin(F.col("_rx_end"), bin_days))).scalar()
 
     def spread(df: DataFrame, s: str) -> DataFrame:
         start, stop = F.col(start_col + s), F.col(stop_col + s)

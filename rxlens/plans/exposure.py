@@ -21,7 +21,8 @@ LOW_TIER = "low"
 
 
 def _exposure_rows(
-    encs: DataFrame, meds: DataFrame, classes, bin_days: int, extra: tuple[str, ...] = ()
+    encs: DataFrame, meds: DataFrame, classes, bin_days: int, extra: tuple[str, ...] = (),
+    latest_from: DataFrame | None = None,
 ) -> DataFrame:
     visits = encs.where(F.col("encounterclass").isin(*classes)).select(
         F.col("id").alias("encounter_id"),
@@ -39,8 +40,11 @@ def _exposure_rows(
         F.col("start").alias("_rx_med_start"),
         F.col("stop").alias("_rx_med_stop"),
     )
+    # The latest visit time bounds open-ended fills; read it from the encounters alone.
+    base = latest_from if latest_from is not None else encs
+    latest = base.where(F.col("encounterclass").isin(*classes)).select("start")
     pairs = point_in_interval_join(
-        visits, active, "patient_id", "encounter_start", "_rx_med_start", "_rx_med_stop", bin_days
+        visits, active, "patient_id", "encounter_start", "_rx_med_start", "_rx_med_stop", bin_days, latest
     )
     return pairs.where(F.col("_rx_med_encounter") != F.col("encounter_id"))
 
@@ -106,7 +110,7 @@ def adverse_events(
     (many) exposure rows. Sorted by count descending, then visit start, when ``sort`` is set.
     """
     visits = encs.join(patients.select(F.col("id").alias("patient_id"), "gender"), "patient_id")
-    rows = _with_count(_exposure_rows(visits, meds, classes, bin_days, extra=("gender",)))
+    rows = _with_count(_exposure_rows(visits, meds, classes, bin_days, extra=("gender",), latest_from=encs))
     result = rows.select(
         "patient_id",
         "gender",
