@@ -306,36 +306,28 @@ def quality_score(counts: DataFrame, rates: DataFrame) -> DataFrame:
 def quality_report(tables: dict[str, DataFrame], checks: tuple[Check, ...] = CHECKS, report: bool = True) -> DataFrame:
     """Per-check rates with the overall totals and score on every row.
 
-    When ``report`` is set, the row count per table and the reason-code null rates are also
-    written to the ``rxlens.quality`` log (a handful of numbers, collected once).
+    The seven row counts are computed once (seven numbers reach the driver) and serve both the
+    log and the totals. When ``report`` is set, the counts and the reason-code null rates are
+    written to the ``rxlens.quality`` log, as a validation run reports them.
     """
-    counts = row_counts(tables)
-    rates = check_rates(tables, checks)
+    counts = {r["table_name"]: int(r["row_count"]) for r in row_counts(tables, with_total=False).collect()}
+    total_rows = sum(counts.values())
     if report:
-        for r in counts.collect():
-            log.info("rows %-12s %d", r["table_name"], r["row_count"])
+        for name, n in counts.items():
+            log.info("rows %-12s %d", name, n)
+        log.info("rows %-12s %d", "TOTAL", total_rows)
         nr = null_rates(tables["medications"]).first()
         log.info("medications without reason code: %s%% overall, %s%% of active fills",
                  nr["overall_rate"], nr["active_rate"])
-    tagged = rates.select("*", F.lit(None).cast("bigint").alias("_rx_rows")).unionByName(
-        counts.where(F.col("table_name") != "TOTAL").select(
-            F.lit(None).cast("string").alias("check_name"), "table_name",
-            F.lit(None).cast("string").alias("category"), F.lit(None).cast("bigint").alias("violations"),
-            F.lit(None).cast("bigint").alias("applicable"), F.lit(None).cast("double").alias("rate"),
-            F.col("row_count").alias("_rx_rows"),
-        )
-    )
-    # Eleven check rows and seven count rows: a window over all of them is tiny by construction.
-    everything = Window.partitionBy()
-    total_rows = F.coalesce(F.sum("_rx_rows").over(everything), F.lit(0)).cast("bigint")
-    total_violations = F.coalesce(F.sum("violations").over(everything), F.lit(0)).cast("bigint")
-    with_totals = tagged.select(
-        "*", total_rows.alias("total_rows"), total_violations.alias("total_violations")
-    )
-    return with_totals.where(F.col("check_name").isNotNull()).select(
+    rates = check_rates(tables, checks)
+    # Eleven check rows: a window over all of them is tiny by construction.
+    total_violations = F.coalesce(F.sum("violations").over(Window.partitionBy()), F.lit(0)).cast("bigint")
+    rows = F.lit(total_rows).cast("bigint")
+    return rates.select(
         "check_name", "table_name", "category", "violations", "applicable", "rate",
-        "total_rows", "total_violations",
-        _score(F.col("total_rows"), F.col("total_violations")).cast("double").alias("score"),
+        rows.alias("total_rows"),
+        total_violations.alias("total_violations"),
+        _score(rows, total_violations).cast("double").alias("score"),
     )
 
 
