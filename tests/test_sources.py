@@ -134,3 +134,31 @@ def test_csv_missing_header_fails(spark):
     _write_csv(folder, "a,b\n1,2\n")
     with pytest.raises(MissingColumnError, match="c"):
         scan_csv_extract(spark, folder, ["a", "c"])
+
+
+@pytest.mark.parametrize("split_bytes", ["65536", "1048576", "134217728"])
+def test_parquet_ids_do_not_depend_on_split_size(spark, data_root, split_bytes):
+    """A file with many row groups, read in many splits, numbers rows as one split does."""
+    src = spark.read.parquet(f"{data_root}/sf0.01/observation_extract.parquet")
+    path = _scratch() + "/obs"
+    old_block = spark.conf.get("parquet.block.size", None)
+    spark.conf.set("parquet.block.size", "65536")
+    try:
+        src.coalesce(1).write.option("parquet.block.size", "65536").parquet(path)
+    finally:
+        if old_block is not None:
+            spark.conf.set("parquet.block.size", old_block)
+    reference = {r.id: (r.patient, r.date, r.code) for r in
+                 with_file_order_id(scan_extract(spark, path, with_position=True), "id", True, 1).collect()}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        scanned = scan_extract(spark, path, with_position=True)
+        partitions = scanned.rdd.getNumPartitions()
+        got = {r.id: (r.patient, r.date, r.code) for r in with_file_order_id(scanned, "id", True, 1).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(got) == list(range(1, src.count() + 1))
+    assert got == reference
+    if split_bytes == "65536":
+        assert partitions > 1
