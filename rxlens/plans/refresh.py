@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rxlens.functions.constants import constant_table
 from rxlens.plans import integrity
 from rxlens.plans.store import publish
+from rxlens.session import use_checkpoint_root
 from rxlens.sources import specs
 from rxlens.sources.loaders import Tables
 
@@ -43,6 +44,7 @@ def full_refresh(spark: SparkSession, source_dir: str, target_root: str, fmt: st
     Raises :class:`ConstraintViolation` (writing nothing) when a check finds violations, and
     fails on a missing column or an unreadable date, timestamp or number.
     """
+    use_checkpoint_root(spark)
     source = Tables(spark, source_dir, fmt)
     # Parse each extract once: the typed rows are checkpointed to the cluster's shared
     # checkpoint folder (cutting the lineage back to the raw text), and both the constraint

@@ -50,15 +50,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def use_checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder, also made the target of ``DataFrame.checkpoint()``.
+
+    A folder named only in the session configuration is handed to the SparkContext, so a
+    reliable checkpoint lands in the same shared place. Fails when none is configured.
+    """
+    root = checkpoint_root(spark)
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        pass
+    return root
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when none is configured."""
+    """Use the session's checkpoint folder, or ``fallback`` when none is configured.
+
+    ``spark.checkpoint.dir`` cannot change in a running session, so the fallback is given to
+    the SparkContext, where :func:`checkpoint_root` finds it. Meant for tests and single-machine
+    runs; on a cluster the shared folder is configured up front.
+    """
     try:
-        return checkpoint_root(spark)
+        return use_checkpoint_root(spark)
     except RuntimeError:
         os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        try:
-            spark.sparkContext.setCheckpointDir(fallback)
-        except Exception:
-            pass
-        return fallback.rstrip("/")
+        spark.sparkContext.setCheckpointDir(fallback)
+        return checkpoint_root(spark)
