@@ -175,10 +175,11 @@ def interactions_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def patient_safety_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = loaders.Tables(spark, source_dir)
+    # Per-patient counts need no patient attributes; patients are joined once, at the end.
     return S.patient_safety_summary(
-        A.adherence(t.medications, t.patients, sort=False),
-        E.adverse_events(t.encounters, t.medications, t.patients, sort=False),
-        I.interactions(spark, t.medications, t.patients, sort=False),
+        A.labelled_series(t.medications),
+        E.counted_exposures(t.encounters, t.medications),
+        I.interacting_pairs(spark, t.medications),
         t.patients,
     )
 

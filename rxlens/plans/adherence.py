@@ -70,10 +70,20 @@ def adherence(
     A series is non-adherent when any gap exceeds ``gap_days`` (a gap of exactly ``gap_days``
     is adherent). Sorted by the largest gap, descending, when ``sort`` is set.
     """
+    series = labelled_series(meds, min_fills, gap_days, form)
+    result = series.join(patients.select(F.col("id").alias("patient_id"), "gender"), "patient_id").select(
+        "patient_id", "gender", "medication", "total_fills", "max_gap_days", "adherence_status"
+    )
+    return result.orderBy(F.col("max_gap_days").desc()) if sort else result
+
+
+def labelled_series(
+    meds: DataFrame, min_fills: int = MIN_FILLS, gap_days: int = GAP_DAYS, form: str = ORAL_TABLET
+) -> DataFrame:
+    """The adherence rows without patient attributes (patient_id, medication, fills, gap, label)."""
     summary = gap_summary(fill_gaps(meds, form), gap_days).where(F.col("total_fills") >= min_fills)
-    result = summary.join(patients.select(F.col("id").alias("patient_id"), "gender"), "patient_id").select(
+    return summary.select(
         "patient_id",
-        "gender",
         F.col("description").alias("medication"),
         "total_fills",
         "max_gap_days",
@@ -81,4 +91,3 @@ def adherence(
         .otherwise(F.lit("adherent"))
         .alias("adherence_status"),
     )
-    return result.orderBy(F.col("max_gap_days").desc()) if sort else result

@@ -125,3 +125,16 @@ def adverse_events(
     if sort:
         result = result.orderBy(F.col("concurrent_medication_count").desc(), F.col("encounter_start"))
     return result
+
+
+def counted_exposures(
+    encs: DataFrame,
+    meds: DataFrame,
+    classes: tuple[str, ...] = HOSPITAL_CLASSES,
+    bin_days: int = DEFAULT_BIN_DAYS,
+) -> DataFrame:
+    """Exposure rows with their visit's concurrent count, without patient attributes."""
+    return _with_count(_exposure_rows(encs, meds, classes, bin_days)).select(
+        "patient_id", "encounter_id", "encounterclass", "encounter_start", "medication_code",
+        "medication_description", "concurrent_medication_count",
+    )
