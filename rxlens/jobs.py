@@ -87,19 +87,24 @@ def medication_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.adherence(t.medications, t.patients)
 
 
+def _hospital_visits(t: loaders.Tables):
+    # Only inpatient and emergency visits are read past the scan.
+    return t.where("encounters", encounterclass=E.HOSPITAL_CLASSES)
+
+
 def encounter_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     t = loaders.Tables(spark, source_dir)
-    return E.exposures(t.encounters, t.medications)
+    return E.exposures(_hospital_visits(t), t.medications)
 
 
 def concurrent_medications(spark: SparkSession, source_dir: str) -> DataFrame:
     t = loaders.Tables(spark, source_dir)
-    return E.concurrent_medications(t.encounters, t.medications)
+    return E.concurrent_medications(_hospital_visits(t), t.medications)
 
 
 def adverse_events(spark: SparkSession, source_dir: str) -> DataFrame:
     t = loaders.Tables(spark, source_dir)
-    return E.adverse_events(t.encounters, t.medications, t.patients)
+    return E.adverse_events(_hospital_visits(t), t.medications, t.patients)
 
 
 def drug_classes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +130,7 @@ def _adherence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     t = loaders.Tables(spark, source_dir)
-    return E.adverse_events(t.encounters, t.medications, t.patients, sort=False)
+    return E.adverse_events(_hospital_visits(t), t.medications, t.patients, sort=False)
 
 
 def _pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +183,7 @@ def patient_safety_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     # Per-patient counts need no patient attributes; patients are joined once, at the end.
     return S.patient_safety_summary(
         A.labelled_series(t.medications),
-        E.counted_exposures(t.encounters, t.medications),
+        E.counted_exposures(_hospital_visits(t), t.medications),
         I.interacting_pairs(spark, t.medications),
         t.patients,
     )
@@ -189,8 +194,14 @@ def patient_safety_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _check(key: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return Q.flagged(loaders.Tables(spark, source_dir).all(), Q.BY_KEY[key])
-
+        t = loaders.Tables(spark, source_dir)
+        check = Q.BY_KEY[key]
+        # A population given by exact values is read with that filter pushed into the scan.
+        source = t.where(check.table, **dict(check.keep)) if check.keep else None
+        return Q.flagged(t, check, source)
+
+    job.__name__ = f"check_{key}"
+    job.__doc__ = f"Issue rows of the {Q.BY_KEY[key].check_name} check on {Q.BY_KEY[key].table}."
     return job
 
 

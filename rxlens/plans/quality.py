@@ -41,6 +41,9 @@ class Check:
     violation: Callable[[], Column]
     message: Callable[[], Column]
     needs_deathdate: bool = False
+    # Exact extract values that define the population, when it is a plain list of values;
+    # a job running this check alone can then limit the scan to those rows.
+    keep: tuple[tuple[str, tuple[str, ...]], ...] = ()
 
 
 def _c(name: str) -> Column:
@@ -87,6 +90,7 @@ CHECKS: tuple[Check, ...] = (
             F.lit("Lab/vital-sign observation ("), _c("code"), F.lit(" - "), _c("description"),
             F.lit(") has no units recorded"),
         ),
+        keep=(("category", MEASURED_CATEGORIES),),
     ),
     Check(
         key="death_before_birth",
@@ -146,6 +150,7 @@ CHECKS: tuple[Check, ...] = (
             F.lit("Body Height value "), double_text(_c("value_numeric")), F.lit(" "),
             F.coalesce(_c("units"), F.lit("")), F.lit(" is outside 0-300cm"),
         ),
+        keep=(("code", (HEIGHT_CODE,)),),
     ),
     Check(
         key="pain_score",
@@ -157,17 +162,19 @@ CHECKS: tuple[Check, ...] = (
         message=lambda: F.concat(
             F.lit("Pain severity value "), double_text(_c("value_numeric")), F.lit(" is outside the 0-10 scale")
         ),
+        keep=(("code", (PAIN_CODE,)),),
     ),
 )
 BY_KEY = {c.key: c for c in CHECKS}
 
 
-def check_input(tables: dict[str, DataFrame], table: str, checks) -> DataFrame:
+def check_input(tables: dict[str, DataFrame], table: str, checks, source: DataFrame | None = None) -> DataFrame:
     """The frame a table's checks read, with the patient's death date when a check needs it.
 
     Only deceased patients are joined (left, so other rows stay for the other checks).
+    ``source`` replaces the table itself, e.g. with one already limited to a population.
     """
-    df = tables[table]
+    df = tables[table] if source is None else source
     if any(c.needs_deathdate for c in checks):
         deceased = tables["patients"].where(F.col("deathdate").isNotNull()).select(
             F.col("id").alias("_rx_patient"), F.col("deathdate").alias("_rx_deathdate")
@@ -176,9 +183,12 @@ def check_input(tables: dict[str, DataFrame], table: str, checks) -> DataFrame:
     return df
 
 
-def flagged(tables: dict[str, DataFrame], check: Check) -> DataFrame:
-    """Issue rows of one check: (check_name, table_name, record_id, issue_description)."""
-    df = check_input(tables, check.table, [check])
+def flagged(tables: dict[str, DataFrame], check: Check, source: DataFrame | None = None) -> DataFrame:
+    """Issue rows of one check: (check_name, table_name, record_id, issue_description).
+
+    ``source`` may replace the checked table with one limited to the check's population.
+    """
+    df = check_input(tables, check.table, [check], source)
     return df.where(check.population() & check.violation()).select(
         F.lit(check.check_name).alias("check_name"),
         F.lit(check.table).alias("table_name"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlens.functions.missing import clean_column, clean_missing_sql
+from rxlens.functions.missing import MISSING_TOKENS, clean_column, clean_missing_sql
 from rxlens.functions.parse import parse_or_fail_sql, read_decimal_number
 from rxlens.sources import specs
 from rxlens.sources.extracts import extract_path, require_columns, scan_extract
@@ -48,12 +48,37 @@ def needed_columns(spec: TableSpec) -> list[str]:
     return cols
 
 
+def raw_filter(keep: dict[str, tuple[str, ...]] | None) -> Column | None:
+    """A predicate on raw extract columns keeping only rows whose text is one of the values.
+
+    The values must be real values, not missing markers, so that the filter means the same on
+    the raw text as on the cleaned column. On the raw column Spark can push it into the scan.
+    """
+    if not keep:
+        return None
+    cond = None
+    for column, values in keep.items():
+        bad = [v for v in values if v in MISSING_TOKENS]
+        if bad:
+            raise ValueError(f"{column}: {bad} are missing-value markers, not values")
+        c = F.col(f"`{column}`").isin(*values)
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def load_extract(raw: DataFrame, spec: TableSpec, input_files: int | None = None,
-                 exact_positions: bool = True) -> DataFrame:
-    """Type an already scanned extract (with scan position columns when ``spec`` needs ids)."""
+                 exact_positions: bool = True, keep: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Type an already scanned extract (with scan position columns when ``spec`` needs ids).
+
+    ``keep`` limits the rows by exact raw values (see :func:`raw_filter`); it is applied after
+    the ids are assigned, so ids are positions in the whole extract either way.
+    """
     require_columns(raw, needed_columns(spec), spec.extract)
     if spec.surrogate_id:
         raw = with_file_order_id(raw, "_rx_id", exact_positions, input_files)
+    cond = raw_filter(keep)
+    if cond is not None:
+        raw = raw.where(cond)
     cols: list[Column] = []
     for f in spec.fields:
         if f.name == "id" and spec.surrogate_id:
@@ -68,12 +93,13 @@ def load_extract(raw: DataFrame, spec: TableSpec, input_files: int | None = None
     return raw.select(*cols)
 
 
-def load_table(spark: SparkSession, source_dir: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
+def load_table(spark: SparkSession, source_dir: str, spec: TableSpec, fmt: str = "parquet",
+               keep: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Load one table from the extract named by ``spec`` inside ``source_dir``."""
     path = extract_path(source_dir, spec.extract, fmt)
     raw = scan_extract(spark, path, fmt, columns=needed_columns(spec), with_position=spec.surrogate_id)
     files = len(raw.inputFiles()) if spec.surrogate_id else None
-    return load_extract(raw, spec, files, exact_positions=(fmt == "parquet"))
+    return load_extract(raw, spec, files, exact_positions=(fmt == "parquet"), keep=keep)
 
 
 def load_patients(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -127,7 +153,7 @@ class Tables:
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[object, DataFrame] = {}
         self._raw: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -135,6 +161,19 @@ class Tables:
             self._tables[name] = load_table(self.spark, self.source_dir, specs.BY_TABLE[name], self.fmt)
         return self._tables[name]
 
+    def where(self, name: str, **keep: tuple[str, ...]) -> DataFrame:
+        """Table ``name`` limited to rows whose extract column equals one of the given values.
+
+        The limit is applied to the raw column, where the scan can use it (pushed filters,
+        row-group skipping); it keeps exactly the rows an equality filter on the loaded column
+        would keep.
+        """
+        key = (name, tuple(sorted((k, tuple(v)) for k, v in keep.items())))
+        if key not in self._tables:
+            spec = specs.BY_TABLE[name]
+            self._tables[key] = load_table(self.spark, self.source_dir, spec, self.fmt, keep=dict(keep))
+        return self._tables[key]
+
     def raw(self, extract: str) -> DataFrame:
         if extract not in self._raw:
             self._raw[extract] = raw_extract(self.spark, self.source_dir, extract, self.fmt)

@@ -25,3 +25,13 @@ def test_sorted_outputs(spark, data_root):
     assert events == sorted(events)
     pairs = [(r.interaction_risk, r.patient_id) for r in jobs.drug_interactions(spark, src).collect()]
     assert pairs == sorted(pairs)
+
+
+@pytest.mark.parametrize("name,pushed", [
+    ("encounter_exposure", "In(encounterclass"),
+    ("check_height", "EqualTo(code,8302-2)"),
+    ("check_missing_units", "In(category"),
+])
+def test_value_filters_reach_the_scan(spark, data_root, name, pushed):
+    plan = getattr(jobs, name)(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert pushed in plan

@@ -162,3 +162,14 @@ def test_parquet_ids_do_not_depend_on_split_size(spark, data_root, split_bytes):
     assert got == reference
     if split_bytes == "65536":
         assert partitions > 1
+
+
+def test_raw_value_filter_keeps_ids_and_rows(spark, data_root):
+    from rxlens.sources.loaders import Tables
+
+    t = Tables(spark, f"{data_root}/odd")
+    limited = t.where("observations", code=("8302-2", "72514-3"))
+    plain = t.observations.where(F.col("code").isin("8302-2", "72514-3"))
+    assert sorted(limited.collect()) == sorted(plain.collect())
+    with pytest.raises(ValueError, match="missing-value markers"):
+        t.where("observations", code=("NA",))
