@@ -2,7 +2,9 @@
 
 ``source_dir`` is a folder holding the seven raw extracts as ``<extract>.parquet``
 (``patient_extract``, ``encounter_extract``, ``condition_extract``, ``medication_extract``,
-``observation_extract``, ``careplan_extract``, ``allergy_extract``). Each job loads what it
+``observation_extract``, ``careplan_extract``, ``allergy_extract``). Jobs over typed tables
+also accept the root written by ``full_refresh``: they then read the newest published run and
+skip parsing altogether. Load, profiling and domain jobs always read the raw extracts. Each job loads what it
 needs, lazily, and returns an unevaluated DataFrame except where the job's purpose is to write
 (``full_refresh``, ``validation_log``). Jobs that write put their output below the session's
 shared checkpoint folder unless a target is given.
@@ -75,48 +77,48 @@ def full_refresh(spark: SparkSession, source_dir: str, target_root: str | None =
 
 
 def fill_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.fill_gaps(loaders.Tables(spark, source_dir).medications)
+    return A.fill_gaps(loaders.open_tables(spark, source_dir).medications)
 
 
 def patient_drug_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.gap_summary(A.fill_gaps(loaders.Tables(spark, source_dir).medications))
+    return A.gap_summary(A.fill_gaps(loaders.open_tables(spark, source_dir).medications))
 
 
 def medication_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     return A.adherence(t.medications, t.patients)
 
 
-def _hospital_visits(t: loaders.Tables):
+def _hospital_visits(t):
     # Only inpatient and emergency visits are read past the scan.
     return t.where("encounters", encounterclass=E.HOSPITAL_CLASSES)
 
 
 def encounter_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     return E.exposures(_hospital_visits(t), t.medications)
 
 
 def concurrent_medications(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     return E.concurrent_medications(_hospital_visits(t), t.medications)
 
 
 def adverse_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     return E.adverse_events(_hospital_visits(t), t.medications, t.patients)
 
 
 def drug_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return I.classify(loaders.Tables(spark, source_dir).medications)
+    return I.classify(loaders.open_tables(spark, source_dir).medications)
 
 
 def overlapping_medications(spark: SparkSession, source_dir: str) -> DataFrame:
-    return I.overlapping_medications(loaders.Tables(spark, source_dir).medications)
+    return I.overlapping_medications(loaders.open_tables(spark, source_dir).medications)
 
 
 def drug_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     return I.interactions(spark, t.medications, t.patients)
 
 
@@ -124,17 +126,17 @@ def drug_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _adherence(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     return A.adherence(t.medications, t.patients, sort=False)
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     return E.adverse_events(_hospital_visits(t), t.medications, t.patients, sort=False)
 
 
 def _pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     return I.interactions(spark, t.medications, t.patients, sort=False)
 
 
@@ -179,7 +181,7 @@ def interactions_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patient_safety_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     # Per-patient counts need no patient attributes; patients are joined once, at the end.
     return S.patient_safety_summary(
         A.labelled_series(t.medications),
@@ -194,7 +196,7 @@ def patient_safety_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _check(key: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        t = loaders.Tables(spark, source_dir)
+        t = loaders.open_tables(spark, source_dir)
         check = Q.BY_KEY[key]
         # A population given by exact values is read with that filter pushed into the scan.
         source = t.where(check.table, **dict(check.keep)) if check.keep else None
@@ -219,31 +221,31 @@ check_pain_score = _check("pain_score")
 
 
 def check_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_rates(loaders.Tables(spark, source_dir).all())
+    return Q.check_rates(loaders.open_tables(spark, source_dir))
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.row_counts(loaders.Tables(spark, source_dir).all())
+    return Q.row_counts(loaders.open_tables(spark, source_dir))
 
 
 def reasoncode_null_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.null_rates(loaders.Tables(spark, source_dir).medications)
+    return Q.null_rates(loaders.open_tables(spark, source_dir).medications)
 
 
 def quality_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = loaders.Tables(spark, source_dir).all()
+    tables = loaders.open_tables(spark, source_dir)
     return Q.quality_score(Q.row_counts(tables), Q.check_rates(tables))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.quality_report(loaders.Tables(spark, source_dir).all())
+    return Q.quality_report(loaders.open_tables(spark, source_dir))
 
 
 def validation_log(spark: SparkSession, source_dir: str, target_root: str | None = None,
                    run_ts: dt.datetime | None = None) -> DataFrame:
     """Rebuild the issue log, publish it as a new run, and return the stored log."""
     target_root = target_root or f"{checkpoint_root(spark)}/rxlens/validation_log"
-    log = Q.validation_log(loaders.Tables(spark, source_dir).all(), run_ts)
+    log = Q.validation_log(loaders.open_tables(spark, source_dir), run_ts)
     publish(spark, {"validation_log": log}, target_root)
     return read_published(spark, target_root, "validation_log")
 
@@ -252,15 +254,15 @@ def validation_log(spark: SparkSession, source_dir: str, target_root: str | None
 
 
 def constraint_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    return integrity.not_null(loaders.Tables(spark, source_dir).all())
+    return integrity.not_null(loaders.open_tables(spark, source_dir))
 
 
 def constraint_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    return integrity.primary_keys(loaders.Tables(spark, source_dir).all())
+    return integrity.primary_keys(loaders.open_tables(spark, source_dir))
 
 
 def constraint_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    return integrity.foreign_keys(loaders.Tables(spark, source_dir).all())
+    return integrity.foreign_keys(loaders.open_tables(spark, source_dir))
 
 
 def constraint_domain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,4 +300,4 @@ def profile_top_values(spark: SparkSession, source_dir: str, extract: str = "con
 
 
 def profile_ingredient_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.ingredient_coverage(loaders.Tables(spark, source_dir).medications)
+    return P.ingredient_coverage(loaders.open_tables(spark, source_dir).medications)

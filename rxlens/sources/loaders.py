@@ -142,7 +142,45 @@ def raw_extract(spark: SparkSession, source_dir: str, extract: str, fmt: str = "
     return scan_extract(spark, extract_path(source_dir, extract, fmt), fmt)
 
 
-class Tables:
+class _TableSet:
+    """Mapping of table name to loaded table, with shortcuts for the common tables."""
+
+    spark: SparkSession
+
+    def table(self, name: str) -> DataFrame:
+        raise NotImplementedError
+
+    def all(self) -> "_TableSet":
+        """This object, which reads like a mapping of table name to loaded table."""
+        return self
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.table(name)
+
+    def __contains__(self, name: str) -> bool:
+        return name in specs.BY_TABLE
+
+    def keys(self) -> list[str]:
+        return [s.table for s in specs.TABLES]
+
+    @property
+    def patients(self) -> DataFrame:
+        return self.table("patients")
+
+    @property
+    def encounters(self) -> DataFrame:
+        return self.table("encounters")
+
+    @property
+    def medications(self) -> DataFrame:
+        return self.table("medications")
+
+    @property
+    def observations(self) -> DataFrame:
+        return self.table("observations")
+
+
+class Tables(_TableSet):
     """Lazily loaded typed tables and raw extracts of one source folder.
 
     Each table is loaded once per instance; the DataFrames are lazy, so a job only scans the
@@ -179,31 +217,48 @@ class Tables:
             self._raw[extract] = raw_extract(self.spark, self.source_dir, extract, self.fmt)
         return self._raw[extract]
 
-    def all(self) -> "Tables":
-        """This object, which reads like a mapping of table name to loaded table."""
-        return self
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name)
+class PublishedTables(_TableSet):
+    """The typed tables of the newest committed refresh run below ``root``.
 
-    def __contains__(self, name: str) -> bool:
-        return name in specs.BY_TABLE
+    Reading published Parquet skips all text parsing; filters and column pruning go straight
+    to the typed columns. Raw extracts are not part of a published run.
+    """
 
-    def keys(self) -> list[str]:
-        return [s.table for s in specs.TABLES]
+    def __init__(self, spark: SparkSession, root: str):
+        from rxlens.plans.store import latest_run
 
-    @property
-    def patients(self) -> DataFrame:
-        return self.table("patients")
+        base = latest_run(spark, root)
+        if base is None:
+            raise FileNotFoundError(f"no committed run below {root}")
+        self.spark = spark
+        self.base = base
+        self._tables: dict[object, DataFrame] = {}
 
-    @property
-    def encounters(self) -> DataFrame:
-        return self.table("encounters")
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            spec = specs.BY_TABLE[name]
+            self._tables[name] = self.spark.read.parquet(f"{self.base}/{name}").select(*spec.columns)
+        return self._tables[name]
 
-    @property
-    def medications(self) -> DataFrame:
-        return self.table("medications")
+    def where(self, name: str, **keep: tuple[str, ...]) -> DataFrame:
+        """Table ``name`` limited to rows whose column (named as in the extract) has one of the values."""
+        spec = specs.BY_TABLE[name]
+        loaded = {f.source: f.name for f in spec.fields if f.source}
+        cond = None
+        for column, values in keep.items():
+            c = F.col(loaded[column]).isin(*values)
+            cond = c if cond is None else cond & c
+        return self.table(name) if cond is None else self.table(name).where(cond)
 
-    @property
-    def observations(self) -> DataFrame:
-        return self.table("observations")
+    def raw(self, extract: str) -> DataFrame:
+        raise FileNotFoundError("a published run holds typed tables only, not raw extracts")
+
+
+def open_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> _TableSet:
+    """Typed tables from ``location``: the newest published run below it, else its raw extracts."""
+    from rxlens.plans.store import latest_run
+
+    if latest_run(spark, location) is not None:
+        return PublishedTables(spark, location)
+    return Tables(spark, location, fmt)
