@@ -122,6 +122,16 @@ def drug_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.interactions(spark, t.medications, t.patients)
 
 
+def gap_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each lapse of more than 30 days in the oral-tablet series with five or more fills."""
+    return A.gap_episodes(loaders.open_tables(spark, source_dir).medications)
+
+
+def interaction_overlap_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start, end and length in days of the overlap of each interacting prescription pair."""
+    return I.interaction_overlaps(spark, loaders.open_tables(spark, source_dir).medications)
+
+
 # -- summaries ------------------------------------------------------------------------------------
 
 

@@ -91,3 +91,23 @@ def labelled_series(
         .otherwise(F.lit("adherent"))
         .alias("adherence_status"),
     )
+
+
+def gap_episodes(
+    meds: DataFrame, min_fills: int = MIN_FILLS, gap_days: int = GAP_DAYS, form: str = ORAL_TABLET
+) -> DataFrame:
+    """Every lapse longer than ``gap_days`` in the series the adherence analysis evaluates.
+
+    One row per fill whose gap since the previous fill's stop exceeds ``gap_days``, kept only
+    for series (patient, code, description) with at least ``min_fills`` fills, so each
+    non-adherent label can be traced to its lapses. The series filter is a semi join against
+    one row per series.
+    """
+    gaps = fill_gaps(meds, form)
+    series = gap_summary(gaps, gap_days).where(F.col("total_fills") >= min_fills).select(
+        "patient_id", "code", "description"
+    )
+    lapses = gaps.where(F.col("gap_days") > gap_days)
+    return lapses.join(series, ["patient_id", "code", "description"], "left_semi").select(
+        "patient_id", "code", "description", "medication_id", "previous_stop", "start", "gap_days"
+    )

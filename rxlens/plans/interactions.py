@@ -136,6 +136,39 @@ def interacting_pairs(
         F.col("description_b").alias("medication_b"),
         F.col("partner_class").alias("drug_class_b"),
         F.col("interaction_risk_a").alias("interaction_risk"),
+        F.col("start_a"),
+        F.col("stop_a"),
+        F.col("start_b"),
+        F.col("stop_b"),
+    )
+
+
+def interaction_overlaps(
+    spark: SparkSession,
+    meds: DataFrame,
+    class_rules=CLASS_RULES,
+    rules=INTERACTION_RULES,
+    bin_days: int = DEFAULT_BIN_DAYS,
+) -> DataFrame:
+    """When each interacting pair's overlap starts and ends, and how many calendar days it spans.
+
+    The overlap starts at the later start and ends at the earlier stop; it is open (null end and
+    days) when both prescriptions are open-ended. Days count calendar dates, so a same-day
+    overlap is 0.
+    """
+    pairs = interacting_pairs(spark, meds, class_rules, rules, bin_days)
+    first_day = F.greatest("start_a", "start_b")
+    last_day = F.least("stop_a", "stop_b")
+    return pairs.select(
+        "patient_id",
+        "medication_id_a",
+        "medication_id_b",
+        "drug_class_a",
+        "drug_class_b",
+        "interaction_risk",
+        first_day.alias("overlap_start"),
+        last_day.alias("overlap_end"),
+        F.datediff(F.to_date(last_day), F.to_date(first_day)).alias("overlap_days"),
     )
 
 
