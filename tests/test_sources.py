@@ -173,3 +173,17 @@ def test_raw_value_filter_keeps_ids_and_rows(spark, data_root):
     assert sorted(limited.collect()) == sorted(plain.collect())
     with pytest.raises(ValueError, match="missing-value markers"):
         t.where("observations", code=("NA",))
+
+
+def test_csv_delivery_loads_like_parquet(spark, data_root):
+    """A CSV delivery of the same rows yields the same typed table, ids included."""
+    from rxlens.sources.loaders import Tables
+
+    folder = _scratch()
+    src = spark.read.parquet(f"{data_root}/odd/medication_extract.parquet")
+    (src.select(*reversed(src.columns)).coalesce(1).write
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(f"{folder}/medication_extract.csv"))
+    from_csv = Tables(spark, folder, fmt="csv").medications
+    from_parquet = Tables(spark, f"{data_root}/odd").medications
+    assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
