@@ -204,30 +204,67 @@ def patient_safety_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- data quality -----------------------------------------------------------------------------------
 
 
-def _check(key: str):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        t = loaders.open_tables(spark, source_dir)
-        check = Q.BY_KEY[key]
-        # A population given by exact values is read with that filter pushed into the scan.
-        source = t.where(check.table, **dict(check.keep)) if check.keep else None
-        return Q.flagged(t, check, source)
-
-    job.__name__ = f"check_{key}"
-    job.__doc__ = f"Issue rows of the {Q.BY_KEY[key].check_name} check on {Q.BY_KEY[key].table}."
-    return job
-
-
-check_missing_units = _check("missing_units")
-check_death_before_birth = _check("death_before_birth")
-check_span_conditions = _check("span_conditions")
-check_span_medications = _check("span_medications")
-check_span_careplans = _check("span_careplans")
-check_span_encounters = _check("span_encounters")
-check_encounter_after_death = _check("encounter_after_death")
-check_negative_amount = _check("negative_amount")
-check_age_at_death = _check("age_at_death")
-check_height = _check("height")
-check_pain_score = _check("pain_score")
+def _check(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
+    t = loaders.open_tables(spark, source_dir)
+    check = Q.BY_KEY[key]
+    # A population given by exact values is read with that filter pushed into the scan.
+    source = t.where(check.table, **dict(check.keep)) if check.keep else None
+    return Q.flagged(t, check, source)
+
+
+def check_missing_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab and vital-sign observations without units."""
+    return _check(spark, source_dir, "missing_units")
+
+
+def check_death_before_birth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients whose death date precedes their birth date."""
+    return _check(spark, source_dir, "death_before_birth")
+
+
+def check_span_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conditions that stop before they start."""
+    return _check(spark, source_dir, "span_conditions")
+
+
+def check_span_medications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Medication fills that stop before they start."""
+    return _check(spark, source_dir, "span_medications")
+
+
+def check_span_careplans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Care plans that stop before they start."""
+    return _check(spark, source_dir, "span_careplans")
+
+
+def check_span_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters that stop before they start."""
+    return _check(spark, source_dir, "span_encounters")
+
+
+def check_encounter_after_death(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encounters starting on a day after the patient's death date."""
+    return _check(spark, source_dir, "encounter_after_death")
+
+
+def check_negative_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients with a negative income, expense or coverage amount."""
+    return _check(spark, source_dir, "negative_amount")
+
+
+def check_age_at_death(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deceased patients who lived more than 120 years."""
+    return _check(spark, source_dir, "age_at_death")
+
+
+def check_height(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Body-height observations outside 0 to 300."""
+    return _check(spark, source_dir, "height")
+
+
+def check_pain_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pain-severity observations outside 0 to 10."""
+    return _check(spark, source_dir, "pain_score")
 
 
 def check_rates(spark: SparkSession, source_dir: str) -> DataFrame:
