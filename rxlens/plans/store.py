@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlens.functions.constants import constant_table
@@ -31,11 +31,11 @@ def run_dir(root: str, run_id: str) -> str:
 def write_counted(df: DataFrame, path: str) -> int:
     """Write ``df`` as Parquet at a new ``path`` and return the rows written.
 
-    The count is observed while writing, so the data is not scanned a second time.
+    The count is read back from the written files' footers, which holds exactly what was
+    committed and costs no pass over the data.
     """
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
-    return int(obs.get["n"])
+    df.write.mode("errorifexists").parquet(path)
+    return int(df.sparkSession.read.parquet(path).count())
 
 
 def publish(spark: SparkSession, frames: dict[str, DataFrame], root: str, run_id: str | None = None) -> dict[str, int]:
