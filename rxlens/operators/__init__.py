@@ -1,0 +1 @@
+"""Generic, skew-aware building blocks: interval operators, constraint passes, profiles."""

@@ -1,0 +1 @@
+"""The analyses, quality and integrity checks, profiles, summaries, refresh and publishing."""
