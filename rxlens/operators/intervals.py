@@ -17,8 +17,9 @@ days so that the session time zone never matters):
   where the later of the two intervals begins, so each pair is emitted exactly once and no
   de-duplication pass is needed.
 
-Open-ended intervals (null stop) are repeated up to the latest bin present in the data, taken
-from a scalar subquery inside the same plan.
+Open-ended intervals (null stop) reach to the end of the data. They are joined in a separate
+pass over yearly bins (up to the latest bin, from a scalar subquery in the same plan), so an
+open row repeats about once a year instead of once per fine bin.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BIN_DAYS = 30
+# Open-ended intervals are joined over these wider bins, so they repeat at most once a year.
+OPEN_BIN_DAYS = 365
 EPOCH = "1970-01-01"
 
 
@@ -125,30 +128,37 @@ def point_in_interval_join(
     stop_col: str,
     bin_days: int = DEFAULT_BIN_DAYS,
     latest: DataFrame | None = None,
+    open_bin_days: int = OPEN_BIN_DAYS,
 ) -> DataFrame:
     """Pairs of a point and an interval of the same ``key`` with start <= point <= stop.
 
     A null stop is open-ended; both ends are inclusive; an inverted interval (stop before
     start) contains no point. ``points`` and ``intervals`` must not share column names other
-    than ``key``. The result carries both sides' columns plus ``_rx_bin``, the point's bin,
-    which together with ``key`` clusters every point's matches in one partition.
+    than ``key``.
 
-    ``latest`` optionally gives a cheaper source of the latest point time (one column, at
-    least as late as every point); by default it is taken from ``points``.
+    Closed intervals are repeated over the ``bin_days`` bins they cover. Open-ended intervals
+    would repeat up to the end of the data, so they are joined separately over coarse
+    ``open_bin_days`` bins, up to the latest point. A point has one bin of each width, so each
+    match is found exactly once. ``latest`` optionally gives a cheaper source of the latest
+    point time (one column, at least as late as every point); by default it is ``points``.
     """
-    pb = day_bin(F.col(point_col), bin_days)
-    pts = points.withColumn("_rx_bin", pb)
+    closed = intervals.where(F.col(stop_col).isNotNull() & (F.col(start_col) <= F.col(stop_col)))
+    fine = closed.withColumn(
+        "_rx_bin", F.explode(covered_bins(day_bin(F.col(start_col), bin_days), day_bin(F.col(stop_col), bin_days)))
+    )
+    fine_pairs = points.withColumn("_rx_bin", day_bin(F.col(point_col), bin_days)).join(fine, [key, "_rx_bin"]).where(
+        (F.col(start_col) <= F.col(point_col)) & (F.col(point_col) <= F.col(stop_col))
+    )
     source = latest if latest is not None else points.select(point_col)
-    last_bin = source.agg(F.max(day_bin(F.col(source.columns[0]), bin_days))).scalar()
-    lo = day_bin(F.col(start_col), bin_days)
-    hi = F.when(F.col(stop_col).isNull(), last_bin).otherwise(day_bin(F.col(stop_col), bin_days))
-    valid = intervals.where(F.col(stop_col).isNull() | (F.col(start_col) <= F.col(stop_col)))
-    spread = valid.withColumn("_rx_bin", F.explode(covered_bins(lo, hi)))
-    cond = (
-        (F.col(start_col) <= F.col(point_col))
-        & (F.col(stop_col).isNull() | (F.col(point_col) <= F.col(stop_col)))
+    last_bin = source.agg(F.max(day_bin(F.col(source.columns[0]), open_bin_days))).scalar()
+    rays = intervals.where(F.col(stop_col).isNull())
+    coarse = rays.withColumn(
+        "_rx_bin", F.explode(covered_bins(day_bin(F.col(start_col), open_bin_days), last_bin))
     )
-    return pts.join(spread, [key, "_rx_bin"]).where(cond)
+    open_pairs = points.withColumn("_rx_bin", day_bin(F.col(point_col), open_bin_days)).join(
+        coarse, [key, "_rx_bin"]
+    ).where(F.col(start_col) <= F.col(point_col))
+    return fine_pairs.unionByName(open_pairs).drop("_rx_bin")
 
 
 def overlapping_pairs(
@@ -159,6 +169,7 @@ def overlapping_pairs(
     start_col: str,
     stop_col: str,
     bin_days: int = DEFAULT_BIN_DAYS,
+    open_bin_days: int = OPEN_BIN_DAYS,
 ) -> DataFrame:
     """Pairs (a, b) with equal ``keys``, a.id < b.id and closed intervals that overlap.
 
@@ -166,6 +177,12 @@ def overlapping_pairs(
     or b.start <= a.stop)``, so touching endpoints overlap, a null stop is open-ended and an
     inverted row is compared as it is. Columns of ``a`` other than ``keys`` get the suffix
     ``_a`` and those of ``b`` the suffix ``_b``.
+
+    Pairs of two closed rows are joined over ``bin_days`` bins. Pairs with an open-ended row
+    are joined over coarse ``open_bin_days`` bins in two more joins (open a with any b, closed
+    a with open b), which never repeat an open row more than (time range / coarse width)
+    times. In every join a pair is kept only in the bin where the later of its two intervals
+    begins, so each pair is emitted exactly once.
     """
 
     def side(df: DataFrame, suffix: str) -> DataFrame:
@@ -177,23 +194,33 @@ def overlapping_pairs(
         return df.withColumn("_rx_lo" + s, F.when(stop < start, stop).otherwise(start))
 
     left, right = reach(side(a, "_a"), "_a"), reach(side(b, "_b"), "_b")
-    # One scalar subquery over both sides' bare time columns bounds every open-ended interval.
+    # One scalar subquery over both sides' bare time columns bounds every open-ended row.
     ends = F.greatest(F.col(start_col), F.coalesce(F.col(stop_col), F.col(start_col))).alias("_rx_end")
     both = a.select(ends) if a is b else a.select(ends).unionByName(b.select(ends))
-    last_bin = both.agg(F.max(day_bin(F.col("_rx_end"), bin_days))).scalar()
+    last_bin = both.agg(F.max(day_bin(F.col("_rx_end"), open_bin_days))).scalar()
 
-    def spread(df: DataFrame, s: str) -> DataFrame:
+    def spread(df: DataFrame, s: str, width: int) -> DataFrame:
         start, stop = F.col(start_col + s), F.col(stop_col + s)
-        hi = F.when(stop.isNull(), last_bin).otherwise(day_bin(F.greatest(start, stop), bin_days))
-        return df.withColumn("_rx_bin", F.explode(covered_bins(day_bin(F.col("_rx_lo" + s), bin_days), hi)))
+        hi = F.when(stop.isNull(), last_bin).otherwise(day_bin(F.greatest(start, stop), width))
+        return df.withColumn("_rx_bin", F.explode(covered_bins(day_bin(F.col("_rx_lo" + s), width), hi)))
 
     a_start, a_stop = F.col(start_col + "_a"), F.col(stop_col + "_a")
     b_start, b_stop = F.col(start_col + "_b"), F.col(stop_col + "_b")
-    cond = (
-        (F.col(id_col + "_a") < F.col(id_col + "_b"))
-        & (b_stop.isNull() | (a_start <= b_stop))
-        & (a_stop.isNull() | (b_start <= a_stop))
-        & (F.col("_rx_bin") == day_bin(F.greatest(F.col("_rx_lo_a"), F.col("_rx_lo_b")), bin_days))
+
+    def matched(l_df: DataFrame, r_df: DataFrame, width: int) -> DataFrame:
+        cond = (
+            (F.col(id_col + "_a") < F.col(id_col + "_b"))
+            & (b_stop.isNull() | (a_start <= b_stop))
+            & (a_stop.isNull() | (b_start <= a_stop))
+            & (F.col("_rx_bin") == day_bin(F.greatest(F.col("_rx_lo_a"), F.col("_rx_lo_b")), width))
+        )
+        return spread(l_df, "_a", width).join(spread(r_df, "_b", width), [*keys, "_rx_bin"]).where(cond)
+
+    a_open, a_closed = left.where(a_stop.isNull()), left.where(a_stop.isNotNull())
+    b_open, b_closed = right.where(b_stop.isNull()), right.where(b_stop.isNotNull())
+    pairs = (
+        matched(a_closed, b_closed, bin_days)
+        .unionByName(matched(a_open, right, open_bin_days))
+        .unionByName(matched(a_closed, b_open, open_bin_days))
     )
-    pairs = spread(left, "_a").join(spread(right, "_b"), [*keys, "_rx_bin"]).where(cond)
     return pairs.drop("_rx_bin", "_rx_lo_a", "_rx_lo_b")

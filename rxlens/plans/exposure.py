@@ -68,9 +68,8 @@ def exposures(
 
 
 def _with_count(rows: DataFrame) -> DataFrame:
-    # Every visit's matches share its (patient, bin) join partition, so this window reuses the
-    # join's partitioning instead of shuffling the exposure rows again.
-    visit = Window.partitionBy("patient_id", "_rx_bin", "encounter_id")
+    # One window group per visit: its rows are the visit's own output rows.
+    visit = Window.partitionBy("patient_id", "encounter_id")
     return rows.withColumn("concurrent_medication_count", F.count(F.lit(1)).over(visit))
 
 

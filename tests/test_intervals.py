@@ -60,8 +60,8 @@ def test_previous_in_order_equals_lag(spark, bin_days, tie_chunk):
     assert sorted(got.select("id", "prev").collect()) == sorted(expected.select("id", "prev").collect())
 
 
-@pytest.mark.parametrize("bin_days", [1, 30, 365])
-def test_point_in_interval_join_equals_brute_force(spark, bin_days):
+@pytest.mark.parametrize("bin_days,open_bin_days", [(1, 365), (30, 7), (365, 90)])
+def test_point_in_interval_join_equals_brute_force(spark, bin_days, open_bin_days):
     meds = spark.createDataFrame(_rows(250), SCHEMA).select(
         F.col("id").alias("mid"), "patient", F.col("start").alias("ms"), F.col("stop").alias("me")
     )
@@ -71,17 +71,19 @@ def test_point_in_interval_join_equals_brute_force(spark, bin_days):
          for i in range(120)],
         "eid string, patient string, et timestamp_ntz",
     )
-    got = point_in_interval_join(visits, meds, "patient", "et", "ms", "me", bin_days).select("eid", "mid")
+    got = point_in_interval_join(visits, meds, "patient", "et", "ms", "me", bin_days, open_bin_days=open_bin_days)
+    got = got.select("eid", "mid")
     brute = visits.join(meds, "patient").where(
         (F.col("ms") <= F.col("et")) & (F.col("me").isNull() | (F.col("et") <= F.col("me")))
     ).select("eid", "mid")
     assert sorted(got.collect()) == sorted(brute.collect())
 
 
-@pytest.mark.parametrize("bin_days", [1, 30, 365])
-def test_overlapping_pairs_equals_brute_force(spark, bin_days):
+@pytest.mark.parametrize("bin_days,open_bin_days", [(1, 365), (30, 7), (365, 90)])
+def test_overlapping_pairs_equals_brute_force(spark, bin_days, open_bin_days):
     rows = spark.createDataFrame(_rows(220), SCHEMA).select("patient", "id", "start", "stop")
-    got = overlapping_pairs(rows, rows, ["patient"], "id", "start", "stop", bin_days).select("id_a", "id_b")
+    got = overlapping_pairs(rows, rows, ["patient"], "id", "start", "stop", bin_days, open_bin_days)
+    got = got.select("id_a", "id_b")
     a, b = rows.alias("a"), rows.alias("b")
     brute = a.join(b, "patient").where(
         (F.col("a.id") < F.col("b.id"))
