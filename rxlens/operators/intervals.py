@@ -17,9 +17,10 @@ days so that the session time zone never matters):
   where the later of the two intervals begins, so each pair is emitted exactly once and no
   de-duplication pass is needed.
 
-Open-ended intervals (null stop) reach to the end of the data. They are joined in a separate
-pass over yearly bins (up to the latest bin, from a scalar subquery in the same plan), so an
-open row repeats about once a year instead of once per fine bin.
+Open-ended intervals (null stop) reach to the end of the data, bounded by a scalar subquery
+in the same plan. The point-in-interval join handles them in a separate pass over yearly bins,
+so an open fill repeats about once a year; the overlap self-join keeps them in its single join
+(repeated per fine bin), which scans each side once.
 """
 
 from __future__ import annotations
@@ -169,7 +170,6 @@ def overlapping_pairs(
     start_col: str,
     stop_col: str,
     bin_days: int = DEFAULT_BIN_DAYS,
-    open_bin_days: int = OPEN_BIN_DAYS,
 ) -> DataFrame:
     """Pairs (a, b) with equal ``keys``, a.id < b.id and closed intervals that overlap.
 
@@ -178,11 +178,11 @@ def overlapping_pairs(
     inverted row is compared as it is. Columns of ``a`` other than ``keys`` get the suffix
     ``_a`` and those of ``b`` the suffix ``_b``.
 
-    Pairs of two closed rows are joined over ``bin_days`` bins. Pairs with an open-ended row
-    are joined over coarse ``open_bin_days`` bins in two more joins (open a with any b, closed
-    a with open b), which never repeat an open row more than (time range / coarse width)
-    times. In every join a pair is kept only in the bin where the later of its two intervals
-    begins, so each pair is emitted exactly once.
+    Both sides are repeated over the bins they cover (an open-ended row up to the latest bin
+    of the data) and joined once on (keys, bin); a pair is kept only in the bin where the later
+    of its two intervals begins, so each pair is emitted exactly once. One join over one scan
+    of each side: splitting open-ended rows into a coarser join would cut their repetition but
+    scan both sides three times.
     """
 
     def side(df: DataFrame, suffix: str) -> DataFrame:
@@ -197,30 +197,20 @@ def overlapping_pairs(
     # One scalar subquery over both sides' bare time columns bounds every open-ended row.
     ends = F.greatest(F.col(start_col), F.coalesce(F.col(stop_col), F.col(start_col))).alias("_rx_end")
     both = a.select(ends) if a is b else a.select(ends).unionByName(b.select(ends))
-    last_bin = both.agg(F.max(day_bin(F.col("_rx_end"), open_bin_days))).scalar()
+    last_bin = both.agg(F.max(day_bin(F.col("_rx_end"), bin_days))).scalar()
 
-    def spread(df: DataFrame, s: str, width: int) -> DataFrame:
+    def spread(df: DataFrame, s: str) -> DataFrame:
         start, stop = F.col(start_col + s), F.col(stop_col + s)
-        hi = F.when(stop.isNull(), last_bin).otherwise(day_bin(F.greatest(start, stop), width))
-        return df.withColumn("_rx_bin", F.explode(covered_bins(day_bin(F.col("_rx_lo" + s), width), hi)))
+        hi = F.when(stop.isNull(), last_bin).otherwise(day_bin(F.greatest(start, stop), bin_days))
+        return df.withColumn("_rx_bin", F.explode(covered_bins(day_bin(F.col("_rx_lo" + s), bin_days), hi)))
 
     a_start, a_stop = F.col(start_col + "_a"), F.col(stop_col + "_a")
     b_start, b_stop = F.col(start_col + "_b"), F.col(stop_col + "_b")
-
-    def matched(l_df: DataFrame, r_df: DataFrame, width: int) -> DataFrame:
-        cond = (
-            (F.col(id_col + "_a") < F.col(id_col + "_b"))
-            & (b_stop.isNull() | (a_start <= b_stop))
-            & (a_stop.isNull() | (b_start <= a_stop))
-            & (F.col("_rx_bin") == day_bin(F.greatest(F.col("_rx_lo_a"), F.col("_rx_lo_b")), width))
-        )
-        return spread(l_df, "_a", width).join(spread(r_df, "_b", width), [*keys, "_rx_bin"]).where(cond)
-
-    a_open, a_closed = left.where(a_stop.isNull()), left.where(a_stop.isNotNull())
-    b_open, b_closed = right.where(b_stop.isNull()), right.where(b_stop.isNotNull())
-    pairs = (
-        matched(a_closed, b_closed, bin_days)
-        .unionByName(matched(a_open, right, open_bin_days))
-        .unionByName(matched(a_closed, b_open, open_bin_days))
+    cond = (
+        (F.col(id_col + "_a") < F.col(id_col + "_b"))
+        & (b_stop.isNull() | (a_start <= b_stop))
+        & (a_stop.isNull() | (b_start <= a_stop))
+        & (F.col("_rx_bin") == day_bin(F.greatest(F.col("_rx_lo_a"), F.col("_rx_lo_b")), bin_days))
     )
+    pairs = spread(left, "_a").join(spread(right, "_b"), [*keys, "_rx_bin"]).where(cond)
     return pairs.drop("_rx_bin", "_rx_lo_a", "_rx_lo_b")
