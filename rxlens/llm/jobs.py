@@ -2,15 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxlens.llm import quality_cascade
+from rxlens.llm.language_filters import identified, learn_filters
 from rxlens.llm.ngram_join import similar_documents
+from rxlens.llm.packing import binary_sequences
+from rxlens.llm.staging import new_folder
+from rxlens.llm.token_files import read_token_files, write_token_files
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it passes the quality rules."""
+    return quality_cascade.judged(read(spark, source_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word n-grams."""
     return similar_documents(read(spark, source_dir, "documents"), width=4, percent=85)
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read(spark, source_dir, "documents")
+    held_out = fold(5) == 0
+    found = identified(docs, learn_filters(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the corpus as packed token ids and lists each document's place and checksum as read back."""
+    path = new_folder(spark, "token-files")
+    write_token_files(read(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2, path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pieces of every document in power-of-two training sequences of up to 2048 ids."""
+    pieces = binary_sequences(read(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
