@@ -13,6 +13,7 @@ from rxlens.llm.ngram_join import similar_documents
 from rxlens.llm.packing import binary_sequences
 from rxlens.llm.staging import new_folder
 from rxlens.llm.token_files import read_token_files, write_token_files
+from rxlens.llm.toxicity import learn_toxicity, scored
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -55,6 +56,14 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels of two thirds of them."""
+    docs = read(spark, source_dir, "documents")
+    held_out = fold(3) == 1
+    model = learn_toxicity(docs, read(spark, source_dir, "labels").where(~held_out))
+    return scored(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pieces of every document in power-of-two training sequences of up to 2048 ids."""
     pieces = binary_sequences(read(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 1)
