@@ -14,6 +14,7 @@ from rxlens.llm.packing import binary_sequences
 from rxlens.llm.staging import new_folder
 from rxlens.llm.token_files import read_token_files, write_token_files
 from rxlens.llm.toxicity import learn_toxicity, scored
+from rxlens.llm.word_classes import learn_classes, log_probabilities
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -49,6 +50,14 @@ def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log10 probability of every text by word counts and by word classes, learned from four fifths."""
+    docs = read(spark, source_dir, "documents")
+    held_out = fold(5) == 1
+    found = log_probabilities(docs, learn_classes(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the corpus as packed token ids and lists each document's place and checksum as read back."""
     path = new_folder(spark, "token-files")
