@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rxlens.llm import quality_cascade
 from rxlens.llm.language_filters import identified, learn_filters
+from rxlens.llm.line_templates import without_recurring_lines
+from rxlens.llm.mixing import sampling_plan
 from rxlens.llm.ngram_join import similar_documents
 from rxlens.llm.packing import binary_sequences
 from rxlens.llm.staging import new_folder
@@ -31,6 +33,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's chance in a mix with slightly flattened sources, languages and topics, and whether it is drawn."""
+    return sampling_plan(read(spark, source_dir, "documents")).select(
+        "document.doc_id", "document.source", "document.lang", "topic", "n_tokens", "probability", "selected")
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it passes the quality rules."""
     return quality_cascade.judged(read(spark, source_dir, "documents").select("doc_id", "text")).select(
@@ -42,6 +50,11 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     return similar_documents(read(spark, source_dir, "documents"), width=4, percent=85)
 
 
+def unique_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents."""
+    return without_recurring_lines(read(spark, source_dir, "documents").select("doc_id", "text"))
+
+
 def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = read(spark, source_dir, "documents")
