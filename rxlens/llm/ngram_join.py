@@ -1,8 +1,9 @@
 """Similarity join on word n-grams with prefix filters under several token orders.
 
 Two sets with Jaccard similarity t or more share an n-gram among the first
-``n - ceil(t * n) + 1`` of each, whatever order the n-grams are put in. Rare n-grams go first,
-so passages and phrases that many documents share hardly ever make candidates.
+``n - ceil(t * n) + 1`` of each, whatever order the n-grams are put in, and k n-grams if k - 1 more
+are taken. Rare n-grams go first, so passages and phrases that many documents share hardly ever
+make candidates.
 """
 
 from __future__ import annotations
@@ -10,9 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlens.llm.components import connected_components
@@ -22,6 +22,8 @@ from rxlens.llm.textarrays import Words, as_long, mix, slices, windows
 SKETCH = 1 << 20
 ORDER_SEEDS = (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0)
 BLOCK_SHINGLES = 1_500_000
+EXTRA_PERCENT = 2
+FEW_SETS = 8
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -36,6 +38,24 @@ def _prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
+def _meetings(postings: DataFrame) -> DataFrame:
+    """(leader, set_id): sets that may be linked, grouped so that any such two have a leader in common.
+
+    Sets under an n-gram that many have are grouped under the smallest of them. Under other n-grams
+    they meet in pairs, and a pair counts only if it meets under as many n-grams as ``shared``, the
+    number that linked sets of that size have in common among those posted.
+    """
+    under = Window.partitionBy("gram")
+    following = under.orderBy("set_id")
+    others = F.array(*(F.lead(F.struct("set_id", "shared"), k).over(following) for k in range(1, FEW_SETS)))
+    posted = postings.select("set_id", "shared", F.count("*").over(under).alias("sets"), F.min("set_id").over(under).alias("leader"), others.alias("others"))
+    many = posted.where((F.col("sets") > FEW_SETS) & (F.col("set_id") != F.col("leader"))).select("leader", "set_id").distinct()
+    pairs = posted.where(F.col("sets").between(2, FEW_SETS)).select(F.col("set_id").alias("leader"), "shared", F.explode("others").alias("other"))
+    pairs = pairs.where("other.set_id <> leader").groupBy("leader", F.col("other.set_id").alias("set_id")).agg(
+        F.count("*").alias("met"), F.min(F.least("shared", "other.shared")).alias("least"))
+    return many.unionByName(pairs.where("met >= least").select("leader", "set_id")).distinct()
+
+
 def _set_id(grams: np.ndarray) -> np.uint64:
     return np.bitwise_xor.reduce(mix(grams + np.uint64(len(grams)))) if len(grams) else np.uint64(0)
 
@@ -50,10 +70,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     in component_id. Other columns are ignored; an empty table gives no rows.
 
     Equal sets are one set from the start. The others are posted under their first n-grams in the
-    first order; sets under one n-gram form a group named after its smallest member, so any two
-    sets that share a first n-gram meet in a group. Groups are compared in blocks of bounded size,
-    and a comparison returns a tree of links, not the pairs. A group of very many different near
-    copies is still compared block against block.
+    first order, and sets that meet there form groups. Groups are compared in blocks of bounded
+    size, and a comparison returns a tree of links, not the pairs. A group of very many different
+    near copies is still compared block against block.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -78,52 +97,40 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     signed = staged(docs.mapInArrow(sign, "doc_id long, n_shingles int, set_id long, block int, counts binary"), "sets")
     frequency = summed_vector(signed, SKETCH)
-    classes = (2 * np.log2(np.maximum(frequency, 1))).astype(np.uint64)
-    shared_classes = docs.sparkSession.sparkContext.broadcast(classes)  # one byte-sized class per cell, fixed length
+    shared_counts = docs.sparkSession.sparkContext.broadcast(np.minimum(frequency, (1 << 32) - 1).astype(np.uint32))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, posted = shared_classes.value, set()
+        order, posted = shared_counts.value, set()
         for batch in batches:
-            grams_out, sets_out = [], []
+            grams_out, sets_out, shared_out = [], [], []
             for _, grams in _sets(batch.column(0), width):
                 if not len(grams) or (name := _set_id(grams)) in posted:
                     continue
                 if len(posted) > 1_000_000:
                     posted.clear()  # posting a set again only costs rows
                 posted.add(name)
-                keys = (order[grams >> np.uint64(44)] << np.uint64(56)) | (mix(grams ^ np.uint64(ORDER_SEEDS[0])) >> np.uint64(8))
-                length = _prefix_length(len(grams), percent)
+                keys = (order[grams >> np.uint64(44)].astype(np.uint64) << np.uint64(32)) | (mix(grams ^ np.uint64(ORDER_SEEDS[0])) >> np.uint64(32))
+                shared = 1 + len(grams) * EXTRA_PERCENT // 100
+                length = min(_prefix_length(len(grams), percent) + shared - 1, len(grams))
                 chosen = grams[np.argpartition(keys, length - 1)[:length]] if length < len(grams) else grams
                 grams_out.append(chosen)
                 sets_out.append(np.full(len(chosen), name, np.uint64))
+                shared_out.append(np.full(len(chosen), shared, np.int32))
             if grams_out:
-                yield pa.record_batch([pa.array(as_long(np.concatenate(grams_out))), pa.array(as_long(np.concatenate(sets_out)))],
-                                      names=["gram", "set_id"])
+                yield pa.record_batch([pa.array(as_long(np.concatenate(grams_out))), pa.array(as_long(np.concatenate(sets_out))),
+                                       pa.array(np.concatenate(shared_out))], names=["gram", "set_id", "shared"])
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From rows sorted by gram and set: each set under a shared gram, with the gram's first set."""
-        gram = leader = last = None
-        for batch in batches:
-            grams, sets = (np.asarray(batch.column(k)) for k in (0, 1))
-            if not len(grams):
-                continue
-            new = np.r_[gram is None or grams[0] != gram, grams[1:] != grams[:-1]]
-            starts = np.flatnonzero(new)
-            run = np.cumsum(new) - 1
-            leaders = np.where(run >= 0, sets[starts[run]] if len(starts) else 0, leader if leader is not None else 0)
-            member = sets != leaders
-            gram, leader, last = grams[-1], leaders[-1], sets[-1]
-            pairs = pd.DataFrame({"leader": leaders[member], "set_id": sets[member]}).drop_duplicates()
-            yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
-
-    postings = docs.select("text").mapInArrow(post, "gram long, set_id long")
-    met = postings.repartition("gram").sortWithinPartitions("gram", "set_id").mapInArrow(meet, "leader long, set_id long")
-    met = staged(met.distinct(), "groups")
+    postings = docs.select("text").mapInArrow(post, "gram long, set_id long, shared int")
+    met = staged(_meetings(postings), "groups")
     members = met.unionByName(met.select("leader", F.col("leader").alias("set_id")).distinct())
 
     documents = signed.where("doc_id is not null")
     sets = documents.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
-    placed = staged(members.join(sets, "set_id").select("leader", "first_id", "n"), "members")
+    by_size = Window.partitionBy("leader").orderBy("n", "first_id")
+    placed = members.join(sets, "set_id").select("leader", "first_id", "n", F.lag("n").over(by_size).alias("less"), F.lead("n").over(by_size).alias("more"))
+    # sets of one group with no other of fitting size have no link there
+    placed = placed.where(f"100 * less >= {percent} * n or 100 * n >= {percent} * more").select("leader", "first_id", "n")
+    placed = staged(placed, "members")
     blocks = placed.groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = placed.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -15,6 +15,7 @@ import numpy as np
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 _MARKS = re.escape(".,;:!?&*$%#|")
 _PIECES = re.compile(rf"\s*[{_LETTERS}]+(?=[{_MARKS}\s]|\Z)|[{_MARKS}]\S*|\s*\S+|\s+")
+_SPACELESS = re.compile(rf"[{_LETTERS}]+(?=[{_MARKS}\s]|\Z)|[{_MARKS}]\S*|\S+")
 _RARE_SPACE = re.compile(r"[^\S \t\n\r]")
 
 MEMORY = 700_000
@@ -41,6 +42,20 @@ class Encoder:
         self._break_id = max(special, default=None)
         self._break = special[self._break_id].content if special else None
         self._known: dict[str, bytes] = {}
+        # tokenizers that drop white space or case need fewer distinct pieces
+        spaceless = self._plain("\n a  b ") == self._plain("a b")
+        self._split = (_SPACELESS if spaceless else _PIECES).findall
+        self._folds_case = self._plain("THE ÄÉ") == self._plain("the äé")
+
+    def _folded(self, text: str) -> str:
+        """The text in lower case if the tokenizer would lower it anyway; beyond Latin-1 the rules are its own."""
+        if self._folds_case:
+            try:
+                text.encode("latin-1")
+                return text.lower()
+            except UnicodeEncodeError:
+                pass
+        return text
 
     def _plain(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -66,7 +81,7 @@ class Encoder:
         if self._break is None:
             return [self._plain(t) for t in texts]
         whole = [bool(_RARE_SPACE.search(t)) or any(n in t for n in self._names) for t in texts]
-        split = [[] if w else _PIECES.findall(t) for t, w in zip(texts, whole)]
+        split = [[] if w else self._split(self._folded(t)) for t, w in zip(texts, whole)]
         self._learn(set().union(*split))
         find = self._known.__getitem__
         return [self._plain(t) if w else b"".join(map(find, s)) for t, w, s in zip(texts, whole, split)]
