@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlens.llm.components import connected_components
@@ -48,12 +48,16 @@ def _meetings(postings: DataFrame) -> DataFrame:
     under = Window.partitionBy("gram")
     following = under.orderBy("set_id")
     others = F.array(*(F.lead(F.struct("set_id", "shared"), k).over(following) for k in range(1, FEW_SETS)))
-    posted = postings.select("set_id", "shared", F.count("*").over(under).alias("sets"), F.min("set_id").over(under).alias("leader"), others.alias("others"))
-    many = posted.where((F.col("sets") > FEW_SETS) & (F.col("set_id") != F.col("leader"))).select("leader", "set_id").distinct()
-    pairs = posted.where(F.col("sets").between(2, FEW_SETS)).select(F.col("set_id").alias("leader"), "shared", F.explode("others").alias("other"))
-    pairs = pairs.where("other.set_id <> leader").groupBy("leader", F.col("other.set_id").alias("set_id")).agg(
-        F.count("*").alias("met"), F.min(F.least("shared", "other.shared")).alias("least"))
-    return many.unionByName(pairs.where("met >= least").select("leader", "set_id")).distinct()
+    posted = postings.select("set_id", "shared", F.count("*").over(under).alias("sets"), F.min("set_id").over(under).alias("first"), others.alias("others"))
+
+    def meeting(leader: str, member: Column, least: Column) -> Column:
+        return F.struct(F.col(leader).alias("leader"), member.alias("set_id"), least.alias("least"))
+
+    grouped = F.array(meeting("first", F.col("set_id"), F.lit(1)))
+    paired = F.transform(F.filter("others", lambda o: o.isNotNull()), lambda o: meeting("set_id", o["set_id"], F.least("shared", o["shared"])))
+    met = posted.where("sets > 1").select(F.explode(F.when(F.col("sets") > FEW_SETS, grouped).otherwise(paired)).alias("m")).select("m.*")
+    met = met.where("leader <> set_id").groupBy("leader", "set_id").agg(F.count("*").alias("met"), F.min("least").alias("least"))
+    return met.where("met >= least").select("leader", "set_id")
 
 
 def _set_id(grams: np.ndarray) -> np.uint64:
@@ -136,7 +140,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = placed.select("leader", "first_id", "own", other.alias("other")).select(
         "leader", "first_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    texts = docs.join(placed, docs.doc_id == placed.first_id).select("leader", "low", "high", "first_id", "text")
+    # a shuffle at every size: the sets to compare grow with the documents
+    texts = docs.join(placed.hint("merge"), docs.doc_id == placed.first_id).select("leader", "low", "high", "first_id", "text")
 
     def compare(group: pa.Table) -> pa.Table:
         ids = np.asarray(group.column("first_id").combine_chunks())
