@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
     python -m rxlens JOB SOURCE_DIR [--out PATH] [--format parquet|csv|json] [--show N]
+                                      [--source parquet|csv|published]
 
 JOB is any job of :mod:`rxlens.jobs` (``python -m rxlens --list`` prints them). The result is
 written to PATH when given (a new folder; an existing one is an error), otherwise the first
-rows are printed. ``--master`` picks a master such as ``local[8]`` for single-machine runs; on
+rows are printed. ``--source`` says what SOURCE_DIR holds: Parquet or headed CSV extracts, or the
+runs that ``full_refresh`` publishes. ``--master`` picks a master such as ``local[8]`` for single-machine runs; on
 a cluster leave it out and let the launcher supply it.
 """
 
@@ -34,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--out")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--source", default="parquet", choices=["parquet", "csv", "published"])
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
@@ -47,10 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from rxlens.session import build_session
+    from rxlens.sources.loaders import PublishedTables, Tables
 
     existing = SparkSession.getActiveSession()
     spark = build_session(args.master, app=f"rxlens-{args.job}")
-    df = getattr(jobs, args.job)(spark, args.source_dir)
+    source = PublishedTables(spark, args.source_dir) if args.source == "published" else Tables(spark, args.source_dir, args.source)
+    df = getattr(jobs, args.job)(spark, source)
     if args.out:
         writer = df.write.mode("errorifexists")
         if args.format == "csv":

@@ -57,13 +57,3 @@ def missing_column(name: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Colum
     """True when the column called ``name`` is null or a missing marker, as one expression."""
     ref = "`" + name.replace("`", "``") + "`"
     return F.expr(f"({ref} IS NULL OR {ref} IN ({_quoted(tokens)}))")
-
-
-def is_missing(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """True when ``col`` is null or exactly one of ``tokens``; never null itself."""
-    return col.isNull() | col.isin(*tokens)
-
-
-def clean_missing(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """``col`` with every missing marker turned into a true null."""
-    return F.when(~col.isin(*tokens), col)

@@ -12,19 +12,21 @@ def date_text(col: Column) -> Column:
 
 
 def timestamp_text(col: Column) -> Column:
-    """A timestamp as ``YYYY-MM-DD HH:MM:SS``."""
-    return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+    """A wall-clock timestamp as ``YYYY-MM-DD HH:MM:SS``, whatever the session's time zone."""
+    return F.substring(col.cast("string"), 1, 19)
 
 
 def double_text(col: Column) -> Column:
     """A double as the shortest decimal that reads back to it, never in E notation.
 
-    Spark writes doubles from 1e7 up and below 1e-3 in scientific notation. Those go through
-    a wide decimal, which keeps the shortest digits, and lose their trailing zeros; at least
-    one digit stays after the point (``1.0E7`` becomes ``10000000.0``).
+    Spark writes doubles from 1e7 up and below 1e-3 as ``-d.dddE-n``. Their digits are kept and the
+    point is moved by the exponent; at least one digit stays on either side of it.
     """
     plain = col.cast("string")
-    wide = col.try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(wide, "0+$", "")
-    widened = F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
-    return F.when(plain.contains("E") & wide.isNotNull(), widened).otherwise(plain)
+    sign, first, rest, power = (F.regexp_extract(plain, r"^(-?)(\d)\.(\d+)E(-?\d+)$", k) for k in range(1, 5))
+    digits = F.concat(first, F.regexp_replace(rest, "0+$", ""))
+    shift = power.cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), shift + 2), "0")
+    large = F.concat(F.substring(padded, F.lit(1), shift + 1), F.lit("."), F.substring(padded, shift + 2, F.length(padded)))
+    return F.when(plain.contains("E"), F.concat(sign, F.when(shift < 0, small).otherwise(large))).otherwise(plain)

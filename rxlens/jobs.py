@@ -24,7 +24,7 @@ from rxlens.plans import profile as P
 from rxlens.plans import quality as Q
 from rxlens.plans import refresh as R
 from rxlens.plans import summaries as S
-from rxlens.plans.store import publish, read_published
+from rxlens.plans.store import new_run_id, publish, run_dir
 from rxlens.session import checkpoint_root
 from rxlens.sources import loaders
 from rxlens.sources.extracts import extract_path, scan_extract
@@ -34,31 +34,31 @@ from rxlens.sources.row_ids import with_file_order_id
 
 
 def load_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaders.load_patients(spark, source_dir)
+    return loaders.open_tables(spark, source_dir).table("patients")
 
 
 def load_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaders.load_encounters(spark, source_dir)
+    return loaders.open_tables(spark, source_dir).table("encounters")
 
 
 def load_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaders.load_conditions(spark, source_dir)
+    return loaders.open_tables(spark, source_dir).table("conditions")
 
 
 def load_medications(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaders.load_medications(spark, source_dir)
+    return loaders.open_tables(spark, source_dir).table("medications")
 
 
 def load_observations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaders.load_observations(spark, source_dir)
+    return loaders.open_tables(spark, source_dir).table("observations")
 
 
 def load_careplans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaders.load_careplans(spark, source_dir)
+    return loaders.open_tables(spark, source_dir).table("careplans")
 
 
 def load_allergies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loaders.load_allergies(spark, source_dir)
+    return loaders.open_tables(spark, source_dir).table("allergies")
 
 
 def surrogate_key(spark: SparkSession, source_dir: str, extract: str = "medication_extract") -> DataFrame:
@@ -293,8 +293,9 @@ def validation_log(spark: SparkSession, source_dir: str, target_root: str | None
     """Rebuild the issue log, publish it as a new run, and return the stored log."""
     target_root = target_root or f"{checkpoint_root(spark)}/rxlens/validation_log"
     log = Q.validation_log(loaders.open_tables(spark, source_dir), run_ts)
-    publish(spark, {"validation_log": log}, target_root)
-    return read_published(spark, target_root, "validation_log")
+    run_id = new_run_id()
+    publish(spark, {"validation_log": log}, target_root, run_id)
+    return spark.read.parquet(f"{run_dir(target_root, run_id)}/validation_log")
 
 
 # -- constraints ---------------------------------------------------------------------------------------
@@ -313,7 +314,7 @@ def constraint_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def constraint_domain(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     return integrity.domains(t.all(), t.raw("patient_extract"))
 
 
@@ -321,7 +322,7 @@ def constraint_domain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    t = loaders.Tables(spark, source_dir)
+    t = loaders.open_tables(spark, source_dir)
     return {n: t.raw(n) for n in P.EXTRACTS}
 
 
@@ -343,7 +344,7 @@ def profile_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_top_values(spark: SparkSession, source_dir: str, extract: str = "condition_extract",
                        column: str = "description", k: int = 10) -> DataFrame:
-    return P.profile_top_values(loaders.Tables(spark, source_dir).raw(extract), column, k)
+    return P.profile_top_values(loaders.open_tables(spark, source_dir).raw(extract), column, k)
 
 
 def profile_ingredient_codes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ operator makes one pass over its table: column checks are one aggregate, then un
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxlens.functions.parse import DECIMAL_NUMBER
+
 
 def _unpivot_counts(row: DataFrame, names: list[str], value_name: str) -> DataFrame:
     return row.unpivot([], names, "column_name", value_name)
@@ -50,12 +52,17 @@ def length_violations(df: DataFrame, bounded: list[tuple[str, int]]) -> DataFram
 def money_overflow(raw: DataFrame, columns: list[str], digits: int = 10, scale: int = 2) -> DataFrame:
     """Per raw money column: amounts that, rounded to ``scale`` places, exceed ``digits`` digits.
 
-    Reads the text through a wide decimal so that overflowing values are counted, not lost.
+    Amounts are read through a wide decimal, and those too large even for that as doubles.
     """
-    limit = F.lit(10 ** (digits - scale)).cast("decimal(38,0)")
+    limit = F.lit(10 ** (digits - scale)).cast(f"decimal(38,{scale})")
+
+    def overflows(text: Column) -> Column:
+        number = F.when(F.trim(text).rlike(DECIMAL_NUMBER), F.trim(text))
+        return F.coalesce(F.abs(number.try_cast(f"decimal(38,{scale})")) >= limit, F.abs(number.try_cast("double")) >= float(10 ** (digits - scale)))
+
     row = raw.agg(
         *[
-            F.count_if(F.abs(F.col(c).try_cast(f"decimal(38,{scale})")) >= limit).cast("bigint").alias(c)
+            F.count_if(overflows(F.col(c))).cast("bigint").alias(c)
             for c in columns
         ]
     )

@@ -17,8 +17,8 @@ days so that the session time zone never matters):
   where the later of the two intervals begins, so each pair is emitted exactly once and no
   de-duplication pass is needed.
 
-Open-ended intervals (null stop) reach to the end of the data, bounded by a scalar subquery
-in the same plan. The point-in-interval join handles them in a separate pass over yearly bins,
+No interval is repeated past the last point or beginning in the data, found by a scalar subquery
+in the same plan; open-ended ones (null stop) reach that far. The point-in-interval join handles them in a separate pass over yearly bins,
 so an open fill repeats about once a year; the overlap self-join keeps them in its single join
 (repeated per fine bin), which scans each side once.
 """
@@ -137,24 +137,26 @@ def point_in_interval_join(
     start) contains no point. ``points`` and ``intervals`` must not share column names other
     than ``key``.
 
-    Closed intervals are repeated over the ``bin_days`` bins they cover. Open-ended intervals
+    Closed intervals are repeated over the ``bin_days`` bins they cover up to the latest point,
+    however late they stop. Open-ended intervals
     would repeat up to the end of the data, so they are joined separately over coarse
     ``open_bin_days`` bins, up to the latest point. A point has one bin of each width, so each
     match is found exactly once. ``latest`` optionally gives a cheaper source of the latest
     point time (one column, at least as late as every point); by default it is ``points``.
     """
+    source = latest if latest is not None else points.select(point_col)
+    last_day = source.agg(F.max(F.to_date(source.columns[0]))).scalar()
     closed = intervals.where(F.col(stop_col).isNotNull() & (F.col(start_col) <= F.col(stop_col)))
     fine = closed.withColumn(
-        "_rx_bin", F.explode(covered_bins(day_bin(F.col(start_col), bin_days), day_bin(F.col(stop_col), bin_days)))
+        "_rx_bin", F.explode(covered_bins(
+            day_bin(F.col(start_col), bin_days), day_bin(F.least(F.to_date(stop_col), last_day), bin_days)))
     )
     fine_pairs = points.withColumn("_rx_bin", day_bin(F.col(point_col), bin_days)).join(fine, [key, "_rx_bin"]).where(
         (F.col(start_col) <= F.col(point_col)) & (F.col(point_col) <= F.col(stop_col))
     )
-    source = latest if latest is not None else points.select(point_col)
-    last_bin = source.agg(F.max(day_bin(F.col(source.columns[0]), open_bin_days))).scalar()
     rays = intervals.where(F.col(stop_col).isNull())
     coarse = rays.withColumn(
-        "_rx_bin", F.explode(covered_bins(day_bin(F.col(start_col), open_bin_days), last_bin))
+        "_rx_bin", F.explode(covered_bins(day_bin(F.col(start_col), open_bin_days), day_bin(last_day, open_bin_days)))
     )
     open_pairs = points.withColumn("_rx_bin", day_bin(F.col(point_col), open_bin_days)).join(
         coarse, [key, "_rx_bin"]
@@ -178,8 +180,8 @@ def overlapping_pairs(
     inverted row is compared as it is. Columns of ``a`` other than ``keys`` get the suffix
     ``_a`` and those of ``b`` the suffix ``_b``.
 
-    Both sides are repeated over the bins they cover (an open-ended row up to the latest bin
-    of the data) and joined once on (keys, bin); a pair is kept only in the bin where the later
+    Both sides are repeated over the bins they cover, up to the bin in which the last interval of
+    the data begins (no pair is kept later, however late a row stops), and joined once on (keys, bin); a pair is kept only in the bin where the later
     of its two intervals begins, so each pair is emitted exactly once. One join over one scan
     of each side: splitting open-ended rows into a coarser join would cut their repetition but
     scan both sides three times.
@@ -194,14 +196,14 @@ def overlapping_pairs(
         return df.withColumn("_rx_lo" + s, F.when(stop < start, stop).otherwise(start))
 
     left, right = reach(side(a, "_a"), "_a"), reach(side(b, "_b"), "_b")
-    # One scalar subquery over both sides' bare time columns bounds every open-ended row.
-    ends = F.greatest(F.col(start_col), F.coalesce(F.col(stop_col), F.col(start_col))).alias("_rx_end")
-    both = a.select(ends) if a is b else a.select(ends).unionByName(b.select(ends))
-    last_bin = both.agg(F.max(day_bin(F.col("_rx_end"), bin_days))).scalar()
+    # One scalar subquery over both sides' bare time columns bounds every row.
+    begin = F.least(start_col, stop_col).alias("_rx_begin")
+    both = a.select(begin) if a is b else a.select(begin).unionByName(b.select(begin))
+    last_bin = both.agg(F.max(day_bin(F.col("_rx_begin"), bin_days))).scalar()
 
     def spread(df: DataFrame, s: str) -> DataFrame:
         start, stop = F.col(start_col + s), F.col(stop_col + s)
-        hi = F.when(stop.isNull(), last_bin).otherwise(day_bin(F.greatest(start, stop), bin_days))
+        hi = F.when(stop.isNull(), last_bin).otherwise(F.least(day_bin(F.greatest(start, stop), bin_days), last_bin))
         return df.withColumn("_rx_bin", F.explode(covered_bins(day_bin(F.col("_rx_lo" + s), bin_days), hi)))
 
     a_start, a_stop = F.col(start_col + "_a"), F.col(stop_col + "_a")

@@ -68,13 +68,14 @@ def adherence(
     """Patient-drug series with at least ``min_fills`` fills, labelled adherent or non-adherent.
 
     A series is non-adherent when any gap exceeds ``gap_days`` (a gap of exactly ``gap_days``
-    is adherent). Sorted by the largest gap, descending, when ``sort`` is set.
+    is adherent). Sorted by the largest gap, descending, then patient and drug when
+    ``sort`` is set, so that rows with one gap spread over the sort's partitions.
     """
     series = labelled_series(meds, min_fills, gap_days, form)
     result = series.join(patients.select(F.col("id").alias("patient_id"), "gender"), "patient_id").select(
         "patient_id", "gender", "medication", "total_fills", "max_gap_days", "adherence_status"
     )
-    return result.orderBy(F.col("max_gap_days").desc()) if sort else result
+    return result.orderBy(F.col("max_gap_days").desc(), "patient_id", "medication") if sort else result
 
 
 def labelled_series(

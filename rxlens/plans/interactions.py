@@ -153,12 +153,14 @@ def interaction_overlaps(
     """When each interacting pair's overlap starts and ends, and how many calendar days it spans.
 
     The overlap starts at the later start and ends at the earlier stop; it is open (null end and
-    days) when both prescriptions are open-ended. Days count calendar dates, so a same-day
+    days) when both prescriptions are open-ended, and when one stops before it starts, which leaves
+    no overlap to measure. Days count calendar dates, so a same-day
     overlap is 0.
     """
     pairs = interacting_pairs(spark, meds, class_rules, rules, bin_days)
     first_day = F.greatest("start_a", "start_b")
     last_day = F.least("stop_a", "stop_b")
+    last_day = F.when(last_day >= first_day, last_day)
     return pairs.select(
         "patient_id",
         "medication_id_a",
@@ -181,7 +183,7 @@ def interactions(
     bin_days: int = DEFAULT_BIN_DAYS,
     sort: bool = True,
 ) -> DataFrame:
-    """Interacting pairs with the patient's gender, sorted by risk text, then patient."""
+    """Interacting pairs with the patient's gender, sorted by risk text, patient and drugs."""
     pairs = interacting_pairs(spark, meds, class_rules, rules, bin_days)
     result = pairs.join(patients.select(F.col("id").alias("patient_id"), "gender"), "patient_id").select(
         "patient_id",
@@ -192,4 +194,4 @@ def interactions(
         "drug_class_b",
         "interaction_risk",
     )
-    return result.orderBy("interaction_risk", "patient_id") if sort else result
+    return result.orderBy("interaction_risk", "patient_id", "medication_a", "medication_b") if sort else result

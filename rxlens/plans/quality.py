@@ -323,6 +323,9 @@ def quality_report(tables: dict[str, DataFrame], checks: tuple[Check, ...] = CHE
     counts = {r["table_name"]: int(r["row_count"]) for r in row_counts(tables, with_total=False).collect()}
     total_rows = sum(counts.values())
     if report:
+        log.setLevel(logging.INFO)
+        if not log.hasHandlers():
+            log.addHandler(logging.StreamHandler())
         for name, n in counts.items():
             log.info("rows %-12s %d", name, n)
         log.info("rows %-12s %d", "TOTAL", total_rows)

@@ -2,8 +2,8 @@
 
 Nothing is written to the tables' location until the four constraint checks come back clean, so
 a bad delivery leaves the previously published tables untouched. Each extract is parsed once
-and checkpointed (reliably, in ``spark.checkpoint.dir``); the checks and the write both read
-the checkpoint instead of re-parsing the raw text. The seven typed tables are then written parents
+and staged as Parquet below ``spark.checkpoint.dir``; the checks and the write both read
+that instead of re-parsing the raw text, and it is removed at the end. The seven typed tables are then written parents
 first (patients, encounters, then the event tables) as one run of :mod:`rxlens.plans.store`,
 which becomes visible to readers only once all seven are complete.
 
@@ -13,15 +13,17 @@ are positions in the extract files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlens.functions.constants import constant_table
 from rxlens.plans import integrity
 from rxlens.plans.store import publish
-from rxlens.session import use_checkpoint_root
+from rxlens.session import checkpoint_root
 from rxlens.sources import specs
-from rxlens.sources.loaders import Tables
+from rxlens.sources.loaders import open_tables
 
 
 class ConstraintViolation(RuntimeError):
@@ -32,24 +34,35 @@ def constraint_findings(tables: dict[str, DataFrame], raw_patients: DataFrame) -
     """Violations found by each of the four constraint checks (0 everywhere when clean)."""
     nn = integrity.not_null(tables).agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0]
     dom = integrity.domains(tables, raw_patients).agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0]
-    pk = integrity.primary_keys(tables).limit(1).count()
-    fk = integrity.foreign_keys(tables).limit(1).count()
+    pk = integrity.primary_keys(tables).count()
+    fk = integrity.foreign_keys(tables).count()
     return {"not_null": int(nn), "primary_key": int(pk), "foreign_key": int(fk), "domain": int(dom)}
 
 
-def full_refresh(spark: SparkSession, source_dir: str, target_root: str, fmt: str = "parquet",
-                 run_id: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, source, target_root: str, run_id: str | None = None) -> DataFrame:
     """Load, check, then publish the seven tables; returns (table_name, row_count) per table.
 
     Raises :class:`ConstraintViolation` (writing nothing) when a check finds violations, and
     fails on a missing column or an unreadable date, timestamp or number.
     """
-    use_checkpoint_root(spark)
-    source = Tables(spark, source_dir, fmt)
-    # Parse each extract once: the typed rows are checkpointed to the cluster's shared
-    # checkpoint folder (cutting the lineage back to the raw text), and both the constraint
-    # checks and the publish read them from there. An unreadable value fails here.
-    staged = {s.table: source.table(s.table).checkpoint(eager=True) for s in specs.TABLES}
+    source = open_tables(spark, source)
+    folder = f"{checkpoint_root(spark)}/rxlens-refresh-{uuid.uuid4().hex}"
+    try:
+        return _staged_refresh(spark, source, folder, target_root, run_id)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _staged_refresh(spark: SparkSession, source, folder: str, target_root: str, run_id: str | None) -> DataFrame:
+    """Stages the typed tables as Parquet in the new ``folder``, checks them there and publishes them.
+
+    Each extract is parsed once, and a check reads only its own columns. An unreadable value fails here.
+    """
+    staged = {}
+    for s in specs.TABLES:
+        source.table(s.table).write.parquet(f"{folder}/{s.table}")
+        staged[s.table] = spark.read.parquet(f"{folder}/{s.table}")
     findings = constraint_findings(staged, source.raw("patient_extract"))
     broken = {k: v for k, v in findings.items() if v}
     if broken:

@@ -38,14 +38,26 @@ def longest_gaps(adh: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def nonadherence_by_drug(adh: DataFrame, k: int = 10) -> DataFrame:
-    """Drugs (exact description) ranked by distinct non-adherent patients."""
+def by_ingredient(df: DataFrame, description: str, names: list[str]) -> DataFrame:
+    """``df`` with a row for each of ``names`` found in column ``description``, in column ingredient.
+
+    Letter case doesn't matter. A product with two of them has two rows, one with none has no row.
+    """
+    found = F.filter(F.array(*map(F.lit, names)), lambda n: F.contains(F.lower(description), F.lower(n)))
+    return df.withColumn("ingredient", F.explode(found))
+
+
+def nonadherence_by_drug(adh: DataFrame, k: int = 10, column: str = "medication") -> DataFrame:
+    """Drugs ranked by distinct non-adherent patients.
+
+    A drug is an exact description, or a value of ``column``, such as that of :func:`by_ingredient`.
+    """
     counts = (
         adh.where(F.col("adherence_status") == "non-adherent")
-        .groupBy("medication")
+        .groupBy(column)
         .agg(F.countDistinct("patient_id").alias("patients"))
     )
-    return counts.orderBy(F.col("patients").desc(), F.col("medication")).limit(k)
+    return counts.orderBy(F.col("patients").desc(), F.col(column)).limit(k)
 
 
 def adverse_event_overview(events: DataFrame) -> DataFrame:
@@ -62,10 +74,10 @@ def events_by(events: DataFrame, column: str) -> DataFrame:
     return events.groupBy(column).agg(F.countDistinct("encounter_id").alias("encounters"))
 
 
-def implicated_drugs(events: DataFrame, k: int = 10) -> DataFrame:
-    """Drugs (exact description) most often active at flagged visits."""
-    counts = events.groupBy("medication_description").agg(F.count(F.lit(1)).alias("exposures"))
-    return counts.orderBy(F.col("exposures").desc(), F.col("medication_description")).limit(k)
+def implicated_drugs(events: DataFrame, k: int = 10, column: str = "medication_description") -> DataFrame:
+    """Drugs (exact description, or another ``column``) most often active at flagged visits."""
+    counts = events.groupBy(column).agg(F.count(F.lit(1)).alias("exposures"))
+    return counts.orderBy(F.col("exposures").desc(), F.col(column)).limit(k)
 
 
 def interactions_by_risk(pairs: DataFrame) -> DataFrame:

@@ -255,10 +255,10 @@ class PublishedTables(_TableSet):
         raise FileNotFoundError("a published run holds typed tables only, not raw extracts")
 
 
-def open_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> _TableSet:
-    """Typed tables from ``location``: the newest published run below it, else its raw extracts."""
-    from rxlens.plans.store import latest_run
+def open_tables(spark: SparkSession, source: str | _TableSet) -> _TableSet:
+    """Typed tables from a folder of Parquet extracts, or ``source`` itself if it is a set of tables.
 
-    if latest_run(spark, location) is not None:
-        return PublishedTables(spark, location)
-    return Tables(spark, location, fmt)
+    Pass ``Tables(spark, folder, fmt="csv")`` for a CSV delivery and ``PublishedTables(spark, root)``
+    for the newest published run.
+    """
+    return source if isinstance(source, _TableSet) else Tables(spark, source)

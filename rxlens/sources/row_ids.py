@@ -7,8 +7,8 @@ from the scan. Only the small table of per-segment row counts needs a global run
 resulting offsets are joined back onto the rows.
 
 * Parquet: the segment is the file and the position is the file's row index, so the rows are
-  never shuffled. The offset table has one row per input file; it is broadcast when the file
-  count is within :data:`MAX_BROADCAST_SEGMENTS` and joined by shuffle beyond that.
+  never shuffled. The offset table has one row per input file, which the driver lists anyway,
+  and is broadcast.
 * CSV: a split's rows are numbered by a window over the split, which is bounded by the split
   size (``spark.sql.files.maxPartitionBytes``), so no task ever holds more than one split.
 """
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from rxlens.sources.extracts import BLOCK_COL, FILE_COL, POS_COL, POSITION_COLS
 
-# Largest per-segment offset table that is broadcast instead of joined by shuffle.
-MAX_BROADCAST_SEGMENTS = 200_000
-
 
 def _offsets(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Rows before each segment, in segment order (one row per segment)."""
@@ -39,17 +36,14 @@ def with_file_order_id(
 
     ``exact_positions`` is true when the position column is already the row index within the
     file (Parquet). ``input_files`` is the number of files scanned, when known: one file needs
-    no offsets at all, and a known count bounds the offset table for broadcasting.
+    no offsets at all.
     """
     if exact_positions:
         if input_files == 1:
             rows = df.withColumn(id_col, F.col(POS_COL) + 1)
         else:
             counts = df.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("n"))
-            offsets = _offsets(counts, [FILE_COL])
-            if input_files is not None and input_files <= MAX_BROADCAST_SEGMENTS:
-                offsets = F.broadcast(offsets)
-            rows = df.join(offsets, FILE_COL).withColumn(
+            rows = df.join(F.broadcast(_offsets(counts, [FILE_COL])), FILE_COL).withColumn(
                 id_col, F.col("_rx_offset") + F.col(POS_COL) + 1
             )
     else:

@@ -22,8 +22,9 @@ def published(spark, data_root):
     return root
 
 
-def test_open_tables_picks_the_right_reader(spark, data_root, published):
-    assert isinstance(open_tables(spark, published), PublishedTables)
+def test_a_folder_is_read_as_extracts(spark, data_root, published):
+    tables = PublishedTables(spark, published)
+    assert open_tables(spark, tables) is tables
     assert isinstance(open_tables(spark, f"{data_root}/sf0.01"), Tables)
 
 
@@ -31,6 +32,6 @@ def test_open_tables_picks_the_right_reader(spark, data_root, published):
 def test_job_on_published_tables_equals_job_on_extracts(spark, data_root, published, name):
     job = getattr(jobs, name)
     from_extracts = job(spark, f"{data_root}/sf0.01")
-    from_published = job(spark, published)
+    from_published = job(spark, PublishedTables(spark, published))
     assert from_published.columns == from_extracts.columns
     assert rows_of(from_published.collect()) == rows_of(from_extracts.collect())
