@@ -82,21 +82,18 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     lines = staged(texts.mapInArrow(parse, "text_key long, line int, words int, templates array<long>"), "lines")
     rows = lines.select("text_key", "line", "words", F.explode(F.array_distinct("templates")).alias("template"))
 
-    def seen(found: DataFrame, times: int) -> DataFrame:
-        """Templates in ``times`` documents or more; the repeats within one document count once."""
-        ends = found.groupBy("template").agg(F.count("*").alias("n"), F.min("text_key").alias("a"), F.max("text_key").alias("b"))
-        several = ends.where((F.col("a") != F.col("b")) & (F.col("n") >= times)).select("template")
-        if times <= 2:
-            return several
-        return found.join(several, "template").select("template", "text_key").distinct().groupBy("template").count().where(
-            F.col("count") >= times).select("template")
-
-    shared = staged(rows.join(seen(rows, 2), "template"), "shared-lines")
+    # The found templates are written before they meet the lines again, so that Spark can split the
+    # rows of a very frequent template over many tasks.
+    ends = rows.groupBy("template").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
+    repeated = staged(ends.where("a <> b").select("template"), "repeated-templates")
+    shared = staged(rows.join(repeated, "template"), "shared-lines")
     common = shared.select("text_key", "line", "words").distinct().groupBy("text_key").agg(F.sum("words").alias("common"))
     whole = lines.groupBy("text_key").agg(F.sum("words").alias("all"))
     users = common.join(whole, "text_key").where(F.col("common") < COPIED_SHARE * F.col("all")).select("text_key")
     used = shared.join(users, "text_key")
-    dropped = used.join(seen(used, DOCUMENTS), "template").groupBy("text_key").agg(F.collect_set("line").alias("__lines"))
+    spread = used.select("template", "text_key").distinct().groupBy("template").count()
+    recurring = staged(spread.where(F.col("count") >= DOCUMENTS).select("template"), "recurring-templates")
+    dropped = used.join(recurring, "template").groupBy("text_key").agg(F.collect_set("line").alias("__lines"))
     joined = keyed.join(dropped.withColumnRenamed("text_key", "__text_key"), "__text_key", "left")
     kept = F.filter(F.split("text", "\n"), lambda x, k: ~F.array_contains("__lines", k))
     return joined.withColumns({
