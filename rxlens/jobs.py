@@ -13,11 +13,14 @@ shared checkpoint folder unless a target is given.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlens.plans import adherence as A
+from rxlens.plans import allergies, cohorts
 from rxlens.plans import exposure as E
+from rxlens.plans import ingredients as G
 from rxlens.plans import integrity
 from rxlens.plans import interactions as I
 from rxlens.plans import profile as P
@@ -104,6 +107,12 @@ def concurrent_medications(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.concurrent_medications(_hospital_visits(t), t.medications)
 
 
+def exposure_distinct_drugs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hospital visit, distinct drugs active at its start beside the medication rows."""
+    t = loaders.open_tables(spark, source_dir)
+    return E.distinct_drugs(_hospital_visits(t), t.medications)
+
+
 def adverse_events(spark: SparkSession, source_dir: str) -> DataFrame:
     t = loaders.open_tables(spark, source_dir)
     return E.adverse_events(_hospital_visits(t), t.medications, t.patients)
@@ -132,6 +141,36 @@ def interaction_overlap_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.interaction_overlaps(spark, loaders.open_tables(spark, source_dir).medications)
 
 
+def allergy_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prescriptions of a drug to which the patient already had a recorded allergy."""
+    t = loaders.open_tables(spark, source_dir)
+    return allergies.allergy_conflicts(t.table("allergies"), t.medications)
+
+
+def coprescribed_ingredients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingredients that patients take at the same time, and the interaction rule that covers them."""
+    return G.coprescribed_ingredients(spark, loaders.open_tables(spark, source_dir).medications)
+
+
+def safety_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diagnoses recorded more often at hospital visits with an ingredient active than at others."""
+    t = loaders.open_tables(spark, source_dir)
+    return G.safety_signals(E.exposures(_hospital_visits(t), t.medications), t.table("conditions"))
+
+
+def first_use_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age, earlier hospital visits, diagnoses and blood pressure of patients new to a drug class."""
+    t = loaders.open_tables(spark, source_dir)
+    pressures = t.where("observations", code=(cohorts.SYSTOLIC_PRESSURE,))
+    return cohorts.first_use_baseline(t.patients, _hospital_visits(t), t.medications, t.table("conditions"), pressures)
+
+
+def hospital_visit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per drug class, hospital visits on days its users are covered by it and on their other days."""
+    t = loaders.open_tables(spark, source_dir)
+    return cohorts.hospital_visit_rates(t.encounters, t.medications)
+
+
 # -- summaries ------------------------------------------------------------------------------------
 
 
@@ -190,6 +229,12 @@ def interactions_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.interactions_by_rule(spark, _pairs(spark, source_dir))
 
 
+def ingredient_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingredients ranked by patients with a lapse in treatment and by exposures at hospital visits."""
+    t = loaders.open_tables(spark, source_dir)
+    return G.ingredient_rankings(t.medications, _adherence(spark, t), _events(spark, t))
+
+
 def patient_safety_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     t = loaders.open_tables(spark, source_dir)
     # Per-patient counts need no patient attributes; patients are joined once, at the end.
@@ -298,6 +343,33 @@ def validation_log(spark: SparkSession, source_dir: str, target_root: str | None
     return spark.read.parquet(f"{run_dir(target_root, run_id)}/validation_log")
 
 
+def delivery_findings(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Load and publish a delivery, rebuild its issue log, and report the headline figures of all analyses.
+
+    One row per section and metric. The figures are read from the tables just published, so the
+    delivery is parsed once; a delivery that breaks a constraint fails and replaces nothing.
+    """
+    target_root = target_root or f"{checkpoint_root(spark)}/rxlens"
+    run_id = new_run_id()
+    R.full_refresh(spark, source_dir, f"{target_root}/tables", run_id)
+    t = loaders.PublishedTables(spark, f"{target_root}/tables", run_id)
+    validation_log(spark, t, f"{target_root}/validation_log")
+    events, risks = _events(spark, t), interactions_by_risk(spark, t)
+    sections = [
+        S.figures_by("rows", table_row_counts(spark, t), "table_name", "row_count"),
+        S.figures("quality", quality_score(spark, t), "total_violations", "score"),
+        S.figures("adherence", adherence_overview(spark, t), "pairs", "patients", "adherent_pairs", "nonadherent_pairs",
+                  "nonadherent_patients"),
+        S.figures("exposure", S.adverse_event_overview(events), "flagged_encounters", "exposure_rows", "max_concurrent"),
+        S.figures_by("class", S.events_by(events, "encounterclass"), "encounterclass", "encounters"),
+        S.figures_by("severity", S.events_by(events, "severity"), "severity", "encounters"),
+        S.figures("interactions", interaction_overview(spark, t), "pairs", "patients"),
+        S.figures_by("risk_pairs", risks, "interaction_risk", "pairs"),
+        S.figures_by("risk_patients", risks, "interaction_risk", "patients"),
+    ]
+    return reduce(DataFrame.unionByName, sections)
+
+
 # -- constraints ---------------------------------------------------------------------------------------
 
 

@@ -86,6 +86,23 @@ def concurrent_medications(
     )
 
 
+def distinct_drugs(
+    encs: DataFrame,
+    meds: DataFrame,
+    classes: tuple[str, ...] = HOSPITAL_CLASSES,
+    bin_days: int = DEFAULT_BIN_DAYS,
+) -> DataFrame:
+    """Per visit with an active medication row: active rows, and distinct drug codes among them.
+
+    Repeated fills of one drug raise the first count only.
+    """
+    rows = _exposure_rows(encs, meds, classes, bin_days)
+    return rows.groupBy("encounter_id", "patient_id", "encounterclass", "encounter_start").agg(
+        F.count(F.lit(1)).alias("concurrent_medication_count"),
+        F.countDistinct("medication_code").alias("distinct_drug_count"),
+    )
+
+
 def severity(count_col: str, tiers=SEVERITY_TIERS, low: str = LOW_TIER):
     expr = None
     for threshold, label in tiers:

@@ -114,6 +114,17 @@ def interactions_by_rule(spark: SparkSession, pairs: DataFrame, rules=INTERACTIO
     )
 
 
+def figures(section: str, row: DataFrame, *columns: str) -> DataFrame:
+    """The named ``columns`` of a one-row result as rows (section, metric, value)."""
+    values = row.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    return values.unpivot([], list(columns), "metric", "value").select(F.lit(section).alias("section"), "metric", "value")
+
+
+def figures_by(section: str, rows: DataFrame, metric: str, value: str) -> DataFrame:
+    """A result with a figure per row as rows (section, metric, value), named by column ``metric``."""
+    return rows.select(F.lit(section).alias("section"), F.col(metric).alias("metric"), F.col(value).cast("double").alias("value"))
+
+
 def patient_safety_summary(adh: DataFrame, events: DataFrame, pairs: DataFrame, patients: DataFrame) -> DataFrame:
     """One row per patient appearing in any analysis, combining their figures (zeros kept).
 

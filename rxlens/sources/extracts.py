@@ -117,12 +117,13 @@ def scan_extract(
     fmt: str = "parquet",
     columns: list[str] | None = None,
     with_position: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Raw extract in ``fmt`` ('parquet' or 'csv'), all columns text, headers lower case."""
     if fmt == "parquet":
         return scan_parquet_extract(spark, path, with_position)
     if fmt == "csv":
-        return scan_csv_extract(spark, path, columns, with_position)
+        return scan_csv_extract(spark, path, columns, with_position, multi_line)
     raise ValueError(f"unsupported extract format: {fmt}")
 
 

@@ -94,10 +94,11 @@ def load_extract(raw: DataFrame, spec: TableSpec, input_files: int | None = None
 
 
 def load_table(spark: SparkSession, source_dir: str, spec: TableSpec, fmt: str = "parquet",
-               keep: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+               keep: dict[str, tuple[str, ...]] | None = None, multi_line: bool = False) -> DataFrame:
     """Load one table from the extract named by ``spec`` inside ``source_dir``."""
     path = extract_path(source_dir, spec.extract, fmt)
-    raw = scan_extract(spark, path, fmt, columns=needed_columns(spec), with_position=spec.surrogate_id)
+    raw = scan_extract(spark, path, fmt, columns=needed_columns(spec), with_position=spec.surrogate_id,
+                       multi_line=multi_line)
     files = len(raw.inputFiles()) if spec.surrogate_id else None
     return load_extract(raw, spec, files, exact_positions=(fmt == "parquet"), keep=keep)
 
@@ -137,9 +138,10 @@ def load_allergies(spark: SparkSession, source_dir: str, fmt: str = "parquet") -
     return load_table(spark, source_dir, specs.ALLERGIES, fmt)
 
 
-def raw_extract(spark: SparkSession, source_dir: str, extract: str, fmt: str = "parquet") -> DataFrame:
+def raw_extract(spark: SparkSession, source_dir: str, extract: str, fmt: str = "parquet",
+                multi_line: bool = False) -> DataFrame:
     """An extract exactly as received (all text, headers lower case), for profiling."""
-    return scan_extract(spark, extract_path(source_dir, extract, fmt), fmt)
+    return scan_extract(spark, extract_path(source_dir, extract, fmt), fmt, multi_line=multi_line)
 
 
 class _TableSet:
@@ -184,19 +186,22 @@ class Tables(_TableSet):
     """Lazily loaded typed tables and raw extracts of one source folder.
 
     Each table is loaded once per instance; the DataFrames are lazy, so a job only scans the
-    columns it uses.
+    columns it uses. ``multi_line`` allows line breaks inside quoted CSV values; Spark then reads
+    each file in one task, so a large extract should come as several files.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", multi_line: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
+        self.multi_line = multi_line
         self._tables: dict[object, DataFrame] = {}
         self._raw: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = load_table(self.spark, self.source_dir, specs.BY_TABLE[name], self.fmt)
+            self._tables[name] = load_table(self.spark, self.source_dir, specs.BY_TABLE[name], self.fmt,
+                                            multi_line=self.multi_line)
         return self._tables[name]
 
     def where(self, name: str, **keep: tuple[str, ...]) -> DataFrame:
@@ -209,26 +214,27 @@ class Tables(_TableSet):
         key = (name, tuple(sorted((k, tuple(v)) for k, v in keep.items())))
         if key not in self._tables:
             spec = specs.BY_TABLE[name]
-            self._tables[key] = load_table(self.spark, self.source_dir, spec, self.fmt, keep=dict(keep))
+            self._tables[key] = load_table(self.spark, self.source_dir, spec, self.fmt, keep=dict(keep),
+                                           multi_line=self.multi_line)
         return self._tables[key]
 
     def raw(self, extract: str) -> DataFrame:
         if extract not in self._raw:
-            self._raw[extract] = raw_extract(self.spark, self.source_dir, extract, self.fmt)
+            self._raw[extract] = raw_extract(self.spark, self.source_dir, extract, self.fmt, self.multi_line)
         return self._raw[extract]
 
 
 class PublishedTables(_TableSet):
-    """The typed tables of the newest committed refresh run below ``root``.
+    """The typed tables of refresh run ``run_id`` below ``root``, by default the newest committed one.
 
     Reading published Parquet skips all text parsing; filters and column pruning go straight
     to the typed columns. Raw extracts are not part of a published run.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        from rxlens.plans.store import latest_run
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+        from rxlens.plans.store import latest_run, run_dir
 
-        base = latest_run(spark, root)
+        base = run_dir(root, run_id) if run_id else latest_run(spark, root)
         if base is None:
             raise FileNotFoundError(f"no committed run below {root}")
         self.spark = spark
