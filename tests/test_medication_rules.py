@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 import pytest
@@ -27,21 +28,26 @@ def patients(spark, *ids):
     return spark.createDataFrame([(i, "F") for i in ids], "id string, gender string")
 
 
-def fills(patient, gap_days, count=5, description="drug 5 MG Oral Tablet", open_fill=None):
-    """Monthly one-day fills; the second follows ``gap_days`` after the first."""
-    rows = [(patient, "e", "7", description, "2020-01-01 08:00:00", "2020-01-02 08:00:00")]
-    for k in range(count - 1):
-        day = f"2020-{1 + (1 + gap_days) // 31 + k:02d}-{1 + (1 + gap_days) % 31:02d}"
-        rows.append((patient, "e", "7", description, f"{day} 08:00:00", None if k == open_fill else f"{day} 09:00:00"))
+def fills(patient, gap_days, descriptions=("drug 5 MG Oral Tablet",), count=5, open_fill=None):
+    """One-day fills of one code: the second follows ``gap_days`` after the first, the others after 20 days."""
+    rows, start = [], dt.datetime(2020, 1, 1, 8)
+    for k in range(count):
+        stop = start + dt.timedelta(1)
+        rows.append((patient, "e", "7", descriptions[k % len(descriptions)], str(start), None if k == open_fill else str(stop)))
+        start = stop + dt.timedelta(20 if k else gap_days)
     return rows
 
 
-def test_a_gap_of_thirty_days_is_no_lapse(spark):
+def test_lapses_in_treatment(spark):
+    two_names = ("drug 5 MG Oral Tablet", "Drug 5 MG ORAL TABLET")
     rows = fills("exactly", 30) + fills("longer", 31) + fills("few", 200, count=4)
-    got = adherence.adherence(meds(spark, rows), patients(spark, "exactly", "longer", "few")).collect()
-    first = {r.patient_id: (r.total_fills, r.adherence_status) for r in got}
-    assert first["longer"] == (5, "non-adherent") and set(first) == {"exactly", "longer"}
-    assert first["exactly"] == (5, "non-adherent" if max(r.max_gap_days for r in got if r.patient_id == "exactly") > 30 else "adherent")
+    # No gap follows an open-ended fill; one code's fills follow each other under any description.
+    rows += fills("open", 200, count=6, open_fill=0) + fills("names", 20, two_names, count=10)
+    got = adherence.adherence(meds(spark, rows), patients(spark, "exactly", "longer", "few", "open", "names")).collect()
+    assert sorted((r.patient_id, r.total_fills, r.max_gap_days, r.adherence_status) for r in got) == [
+        ("exactly", 5, 30, "adherent"), ("longer", 5, 31, "non-adherent"), ("names", 5, 20, "adherent"),
+        ("names", 6, 20, "adherent"), ("open", 5, 20, "adherent"),
+    ]
 
 
 def test_polypharmacy_counts(spark):
