@@ -13,14 +13,12 @@ days so that the session time zone never matters):
   row per (entity, bin). No window group grows with the size of an entity's history.
 * :func:`point_in_interval_join` repeats each interval once per bin it covers and joins points
   on (entity, bin). A point has one bin, so each match is found exactly once.
-* :func:`overlapping_pairs` repeats both sides per covered bin and keeps a pair only in the bin
-  where the later of the two intervals begins, so each pair is emitted exactly once and no
-  de-duplication pass is needed.
+* :func:`overlapping_pairs` looks up the later row's beginning in the earlier row's interval, so
+  only one side is repeated per covered bin, and each pair is found exactly once.
 
 No interval is repeated past the last point or beginning in the data, found by a scalar subquery
-in the same plan; open-ended ones (null stop) reach that far. The point-in-interval join handles them in a separate pass over yearly bins,
-so an open fill repeats about once a year; the overlap self-join keeps them in its single join
-(repeated per fine bin), which scans each side once.
+in the same plan; open-ended ones (null stop) reach that far. The point-in-interval join handles
+them in a separate pass over yearly bins, so an open fill repeats about once a year.
 """
 
 from __future__ import annotations
@@ -173,46 +171,42 @@ def overlapping_pairs(
     stop_col: str,
     bin_days: int = DEFAULT_BIN_DAYS,
 ) -> DataFrame:
-    """Pairs (a, b) with equal ``keys``, a.id < b.id and closed intervals that overlap.
-
-    Overlap is tested exactly as ``(b.stop is null or a.start <= b.stop) and (a.stop is null
-    or b.start <= a.stop)``, so touching endpoints overlap, a null stop is open-ended and an
-    inverted row is compared as it is. Columns of ``a`` other than ``keys`` get the suffix
-    ``_a`` and those of ``b`` the suffix ``_b``.
-
-    Both sides are repeated over the bins they cover, up to the bin in which the last interval of
-    the data begins (no pair is kept later, however late a row stops), and joined once on (keys, bin); a pair is kept only in the bin where the later
-    of its two intervals begins, so each pair is emitted exactly once. One join over one scan
-    of each side: splitting open-ended rows into a coarser join would cut their repetition but
-    scan both sides three times.
+    """Every two rows with equal ``keys`` whose closed intervals overlap, once, lower id first.
+
+    ``a`` and ``b`` hold the same rows with unique ids. Their keys may differ, as long as two rows that meet as
+    (a, b) also meet as (b, a). Overlap means ``(y.stop is null or x.start <= y.stop) and (x.stop is
+    null or y.start <= x.stop)``, so touching ends overlap, a null stop is open-ended and an
+    inverted row is compared as it is. The columns of ``b`` other than ``keys`` come back with the suffix
+    ``_a`` for the row with the lower id and ``_b`` for the other; further columns of ``a`` keep their names.
+
+    Of two overlapping rows, the later one begins within the earlier one. So ``a`` gives the earlier
+    rows, repeated over the bins they cover up to the last beginning in the data (however late they
+    stop), and ``b`` the later ones, each in the one bin where it begins. Rows that begin together
+    are told apart by id.
     """
-
-    def side(df: DataFrame, suffix: str) -> DataFrame:
-        return df.select(*keys, *[F.col(c).alias(c + suffix) for c in df.columns if c not in keys])
-
-    def reach(df: DataFrame, s: str) -> DataFrame:
-        # Each row covers the bins between the lower and the higher of its two ends.
-        start, stop = F.col(start_col + s), F.col(stop_col + s)
-        return df.withColumn("_rx_lo" + s, F.when(stop < start, stop).otherwise(start))
-
-    left, right = reach(side(a, "_a"), "_a"), reach(side(b, "_b"), "_b")
-    # One scalar subquery over both sides' bare time columns bounds every row.
-    begin = F.least(start_col, stop_col).alias("_rx_begin")
-    both = a.select(begin) if a is b else a.select(begin).unionByName(b.select(begin))
-    last_bin = both.agg(F.max(day_bin(F.col("_rx_begin"), bin_days))).scalar()
-
-    def spread(df: DataFrame, s: str) -> DataFrame:
-        start, stop = F.col(start_col + s), F.col(stop_col + s)
-        hi = F.when(stop.isNull(), last_bin).otherwise(F.least(day_bin(F.greatest(start, stop), bin_days), last_bin))
-        return df.withColumn("_rx_bin", F.explode(covered_bins(day_bin(F.col("_rx_lo" + s), bin_days), hi)))
-
-    a_start, a_stop = F.col(start_col + "_a"), F.col(stop_col + "_a")
-    b_start, b_stop = F.col(start_col + "_b"), F.col(stop_col + "_b")
-    cond = (
-        (F.col(id_col + "_a") < F.col(id_col + "_b"))
-        & (b_stop.isNull() | (a_start <= b_stop))
-        & (a_stop.isNull() | (b_start <= a_stop))
-        & (F.col("_rx_bin") == day_bin(F.greatest(F.col("_rx_lo_a"), F.col("_rx_lo_b")), bin_days))
+    shared = [c for c in b.columns if c not in keys]
+    own = [c for c in a.columns if c not in keys and c not in shared]
+    last_day = b.agg(F.max(F.to_date(start_col))).scalar()
+
+    stop_day = F.least(F.to_date(stop_col), last_day)  # the last day if stop is null
+    covered = covered_bins(day_bin(F.col(start_col), bin_days), day_bin(stop_day, bin_days))
+    upright = F.col(stop_col).isNull() | (F.col(start_col) <= F.col(stop_col))  # others hold no beginning
+    earlier = a.where(upright).select(
+        *keys, *own, *[F.col(c).alias(f"_rx_earlier_{c}") for c in shared], F.explode(covered).alias("_rx_bin"))
+    later = b.select(
+        *keys, *[F.col(c).alias(f"_rx_later_{c}") for c in shared], day_bin(F.col(start_col), bin_days).alias("_rx_bin"))
+
+    id_1, start_1, stop_1 = (F.col(f"_rx_earlier_{c}") for c in (id_col, start_col, stop_col))
+    id_2, start_2, stop_2 = (F.col(f"_rx_later_{c}") for c in (id_col, start_col, stop_col))
+    pairs = earlier.join(later, [*keys, "_rx_bin"]).where(
+        ((start_1 < start_2) | ((start_1 == start_2) & (id_1 < id_2)))
+        & (stop_1.isNull() | (start_2 <= stop_1))
+        & (stop_2.isNull() | (start_1 <= stop_2))
     )
-    pairs = spread(left, "_a").join(spread(right, "_b"), [*keys, "_rx_bin"]).where(cond)
-    return pairs.drop("_rx_bin", "_rx_lo_a", "_rx_lo_b")
+
+    def pick(c: str, lower: bool) -> Column:
+        first, second = F.col(f"_rx_earlier_{c}"), F.col(f"_rx_later_{c}")
+        return F.when(id_1 < id_2, first if lower else second).otherwise(second if lower else first)
+
+    return pairs.select(
+        *keys, *own, *[pick(c, True).alias(f"{c}_a") for c in shared], *[pick(c, False).alias(f"{c}_b") for c in shared])

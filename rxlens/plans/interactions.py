@@ -103,43 +103,29 @@ def interacting_pairs(
 ) -> DataFrame:
     """Overlapping pairs whose classes interact, with the rule's risk.
 
-    Side a is joined to the mirrored rules first (a broadcast of at most twice the rule count),
-    so the overlap join is keyed by patient, partner class and time bin: only rows of an
+    The earlier side is joined to the mirrored rules first (a broadcast of at most twice the rule
+    count), so the overlap join is keyed by patient, partner class and time bin: only rows of an
     interacting class are ever compared.
     """
     rows = classified_only(classify(meds, class_rules))
-    a = rows.join(F.broadcast(mirrored_rules(spark, rules)), "drug_class").select(
-        "patient_id",
-        "partner_class",
-        "medication_id",
-        "description",
-        "start",
-        "stop",
-        "drug_class",
-        "interaction_risk",
-    )
-    b = rows.select(
-        "patient_id",
-        F.col("drug_class").alias("partner_class"),
-        "medication_id",
-        "description",
-        "start",
-        "stop",
-    )
-    pairs = overlapping_pairs(a, b, ["patient_id", "partner_class"], "medication_id", "start", "stop", bin_days)
+    columns = ["medication_id", "description", "start", "stop", "drug_class"]
+    earlier = rows.join(F.broadcast(mirrored_rules(spark, rules)), "drug_class").select(
+        "patient_id", "partner_class", "interaction_risk", *columns)
+    later = rows.select("patient_id", F.col("drug_class").alias("partner_class"), *columns)
+    pairs = overlapping_pairs(earlier, later, ["patient_id", "partner_class"], "medication_id", "start", "stop", bin_days)
     return pairs.select(
         "patient_id",
         "medication_id_a",
         "medication_id_b",
         F.col("description_a").alias("medication_a"),
-        F.col("drug_class_a"),
+        "drug_class_a",
         F.col("description_b").alias("medication_b"),
-        F.col("partner_class").alias("drug_class_b"),
-        F.col("interaction_risk_a").alias("interaction_risk"),
-        F.col("start_a"),
-        F.col("stop_a"),
-        F.col("start_b"),
-        F.col("stop_b"),
+        "drug_class_b",
+        "interaction_risk",
+        "start_a",
+        "stop_a",
+        "start_b",
+        "stop_b",
     )
 
 

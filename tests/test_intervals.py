@@ -105,3 +105,14 @@ def test_touching_and_inverted_intervals(spark):
     got = {(r.id_a, r.id_b) for r in overlapping_pairs(rows, rows, ["patient"], "id", "start", "stop", 7).collect()}
     # 1-2 touch; 3 is inverted (15..5) and sits inside 5's span 3..60; 4 is open from day 40.
     assert got == {(1, 2), (1, 5), (2, 5), (3, 5), (4, 5)}
+
+
+def test_sides_with_different_keys(spark):
+    """Rows meet by the other's kind; a further column of the first side comes along."""
+    rows = spark.createDataFrame(
+        [(2, "x", T0, T0), (1, "y", T0, None), (3, "y", T0 + dt.timedelta(days=9), None), (4, "x", T0 + dt.timedelta(days=99), None)],
+        "id bigint, kind string, start timestamp_ntz, stop timestamp_ntz")
+    a = rows.withColumn("key", F.when(F.col("kind") == "x", "y").otherwise("x")).withColumn("note", F.lit("n"))
+    b = rows.withColumn("key", F.col("kind"))
+    got = overlapping_pairs(a, b, ["key"], "id", "start", "stop", 7).select("id_a", "kind_a", "id_b", "kind_b", "note").collect()
+    assert sorted(map(tuple, got)) == [(1, "y", 2, "x", "n"), (1, "y", 4, "x", "n"), (3, "y", 4, "x", "n")]

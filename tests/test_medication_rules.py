@@ -91,7 +91,7 @@ def test_a_far_stop_date_copies_no_row_past_the_last_beginning(spark):
     pairs = overlapping_pairs(rows, rows, ["patient_id"], "id", "start", "stop", bin_days=1)
     assert pairs.count() == 15
     spread = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Generate explode" in line]
-    assert len(spread) == 2 and all("least(" in line for line in spread)
+    assert len(spread) == 1 and "least(" in spread[0]  # later rows are not repeated
 
 
 def test_rankings_by_ingredient(spark):
