@@ -2,7 +2,9 @@
 
 Every line is put in a tree of fixed depth: by its number of words, then by its leading words.
 In its leaf it belongs to templates in which words with digits, and one part of a longer line, may
-be anything. A template found in enough documents is boilerplate.
+be anything. A template found in enough documents is boilerplate. Copies of one document count as
+one: documents are compared by a few word pairs of each line, so that a long notice doesn't make
+short documents alike.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxlens.llm.ngram_join import similar_documents
 from rxlens.llm.staging import staged
 from rxlens.llm.textarrays import Words, as_long, mix, slices
 
@@ -21,14 +24,16 @@ LEADING_WORDS = 3
 PARTS = 3
 LONG_LINE = 12
 DOCUMENTS = 5
-COPIED_SHARE = 0.5
+LINE_PAIRS = 4
+COPY_PERCENT = 60
 
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
 
 
-def _templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every line with words: its text, number in the text, number of words, and PARTS templates.
+def _templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every line with words: its text, number in the text, PARTS templates, and the bounds of its
+    range in the last array, which has the LINE_PAIRS smallest hashes of each line's word pairs.
 
     Lines of less than LONG_LINE words have one template, given PARTS times.
     """
@@ -36,7 +41,7 @@ def _templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     before_text = np.searchsorted(breaks, bounds[:-1])
     words = Words(data, bounds)
     if not len(words.hashes):
-        return (np.zeros(0, int),) * 3 + (np.zeros((0, PARTS), np.uint64),)
+        return np.zeros(0, int), np.zeros(0, int), np.zeros((0, PARTS), np.uint64), np.zeros(1, int), np.zeros(0, int)
     line = np.searchsorted(breaks, words.starts)
     owner = words.owners()
     first = np.flatnonzero(np.r_[True, (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])])
@@ -53,15 +58,22 @@ def _templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         fixed = (part != k) | (size < LONG_LINE)
         sums = np.add.reduceat(np.where(fixed, placed, np.uint64(0)), first)
         templates[:, k] = mix(sums + sizes.astype(np.uint64) + np.where(sizes < LONG_LINE, 0, k).astype(np.uint64) * np.uint64(1 << 32))
-    return owner[first], line[first] - before_text[owner[first]], sizes, templates
+
+    following = np.r_[words.hashes[1:], np.uint64(0)]
+    following[np.r_[first[1:], len(line)] - 1] = 0
+    pairs = mix(words.hashes * np.uint64(0x9E3779B97F4A7C15) + following) >> np.uint64(28)
+    pairs = np.sort(np.repeat(np.arange(len(first), dtype=np.uint64), sizes) << np.uint64(36) | pairs)
+    pairs = (pairs[place < LINE_PAIRS] & np.uint64((1 << 36) - 1)).astype(np.int64)
+    return owner[first], line[first] - before_text[owner[first]], templates, np.r_[0, np.cumsum(np.minimum(sizes, LINE_PAIRS))], pairs
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with recurring lines taken out of text.
 
-    A line goes if one of its templates is in DOCUMENTS or more documents. A document with
-    COPIED_SHARE or more of its words in lines that others have too is a copy, not a user of
-    boilerplate: it is left whole, for a comparison of whole documents, and doesn't count.
+    A line goes if one of its templates is in DOCUMENTS or more documents that aren't copies of one
+    another. Copies, also with small changes, have COPY_PERCENT of their lines' word pairs in
+    common, of LINE_PAIRS per line. A text with no other lines than recurring ones is left whole,
+    for a comparison of whole documents.
     Null texts stay null, texts without such lines stay as they are, repeated rows are treated
     alike. The number of lines taken out is in a further column, dropped_lines, which replaces one
     of that name.
@@ -71,29 +83,35 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in slices(batch.column(1)):
-                owners, numbers, sizes, templates = _templates(data, bounds)
+                owners, numbers, templates, ranges, pairs = _templates(data, bounds)
                 flat = pa.array(as_long(templates).ravel())
                 yield pa.record_batch([
-                    batch.column(0).take(pa.array(first + owners)), pa.array(numbers.astype(np.int32)), pa.array(sizes.astype(np.int32)),
+                    batch.column(0).take(pa.array(first + owners)), pa.array(numbers.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, PARTS, dtype=np.int32)), flat),
-                ], names=["text_key", "line", "words", "templates"])
+                    pa.ListArray.from_arrays(pa.array(ranges.astype(np.int32)), pa.array(pairs)),
+                ], names=["text_key", "line", "templates", "pairs"])
 
     texts = keyed.where("text is not null").select(F.col("__text_key").alias("text_key"), "text")
-    lines = staged(texts.mapInArrow(parse, "text_key long, line int, words int, templates array<long>"), "lines")
-    rows = lines.select("text_key", "line", "words", F.explode(F.array_distinct("templates")).alias("template"))
+    lines = staged(texts.mapInArrow(parse, "text_key long, line int, templates array<long>, pairs array<long>"), "lines")
+    rows = lines.select("text_key", "line", F.explode(F.array_distinct("templates")).alias("template"))
 
     # The found templates are written before they meet the lines again, so that Spark can split the
     # rows of a very frequent template over many tasks.
     ends = rows.groupBy("template").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
     repeated = staged(ends.where("a <> b").select("template"), "repeated-templates")
     shared = staged(rows.join(repeated, "template"), "shared-lines")
-    common = shared.select("text_key", "line", "words").distinct().groupBy("text_key").agg(F.sum("words").alias("common"))
-    whole = lines.groupBy("text_key").agg(F.sum("words").alias("all"))
-    users = common.join(whole, "text_key").where(F.col("common") < COPIED_SHARE * F.col("all")).select("text_key")
-    used = shared.join(users, "text_key")
-    spread = used.select("template", "text_key").distinct().groupBy("template").count()
+    users = shared.select("template", "text_key").distinct()
+    frequent = staged(users.groupBy("template").count().where(F.col("count") >= DOCUMENTS).select("template"), "frequent-templates")
+    users = staged(users.join(frequent, "template"), "template-users")
+    outlines = lines.join(users.select("text_key").distinct(), "text_key").groupBy("text_key").agg(
+        F.array_join(F.flatten(F.collect_list("pairs")), " ").alias("text"), F.count("*").alias("lines"))
+    outlines = staged(outlines, "outlines")
+    copies = similar_documents(outlines.withColumnRenamed("text_key", "doc_id"), width=1, percent=COPY_PERCENT)
+    groups = copies.select(F.col("doc_id").alias("text_key"), "component_id")
+    spread = users.join(groups, "text_key").select("template", "component_id").distinct().groupBy("template").count()
     recurring = staged(spread.where(F.col("count") >= DOCUMENTS).select("template"), "recurring-templates")
-    dropped = used.join(recurring, "template").groupBy("text_key").agg(F.collect_set("line").alias("__lines"))
+    dropped = shared.join(recurring, "template").groupBy("text_key").agg(F.collect_set("line").alias("__lines"))
+    dropped = dropped.join(outlines, "text_key").where(F.size("__lines") < F.col("lines")).select("text_key", "__lines")
     joined = keyed.join(dropped.withColumnRenamed("text_key", "__text_key"), "__text_key", "left")
     kept = F.filter(F.split("text", "\n"), lambda x, k: ~F.array_contains("__lines", k))
     return joined.withColumns({

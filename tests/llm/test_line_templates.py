@@ -34,3 +34,17 @@ def test_recurring_templates_go_and_all_else_stays(documents):
     for row in got:
         assert (row.text, row.dropped_lines) == expected[row.doc_id], row.doc_id
     assert without_recurring_lines(documents([])).count() == 0
+
+
+def test_a_long_notice_in_short_documents_goes_and_near_copies_stay(documents):
+    """Made-up texts: a notice of 60 words beside 5 own ones, and copies with one line changed each."""
+    rng = random.Random(4)
+
+    def own(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(n))
+
+    notice, article = own(60), [own(20) for _ in range(10)]
+    rows = [(k, f"{own(5)}\n{notice}") for k in range(30)]
+    copies = [(100 + k, "\n".join([*article[:k], own(20), *article[k + 1 :]])) for k in range(10)]
+    got = {r.doc_id: r.text for r in without_recurring_lines(documents(rows + copies)).collect()}
+    assert got == {k: text.split("\n")[0] for k, text in rows} | dict(copies)
