@@ -58,15 +58,20 @@ def likeness(a: Column, b: Column) -> Column:
     """
     counts = (a[0] + b[0]).cast("double")
     shift = (a[0] - b[0]).cast("double") * MEAN
+    whole = F.floor(shift)
     half, size = 1 << (LANE_BITS - 1), 1 << LANE_BITS
+    # the shift in every lane, modulo 2**60 like the lanes themselves
+    expected = sum((F.shiftleft(whole.bitwiseAND(F.lit(MODULUS_MASK >> LANE_BITS * k)), LANE_BITS * k) for k in range(1, 3)),
+                   whole.bitwiseAND(F.lit(MODULUS_MASK)))
 
     def squares(x: Column) -> Column:
-        # half of each lane's range is added first, so that no lane borrows from the next
-        lifted = (x + F.lit(sum(half << LANE_BITS * k for k in range(3)))).bitwiseAND(F.lit(MODULUS_MASK))
+        # The expected shift goes first, as it can exceed a lane's range. Half of each lane's range is
+        # added, so that no lane borrows from the next.
+        lifted = (x - expected + F.lit(sum(half << LANE_BITS * k for k in range(3)))).bitwiseAND(F.lit(MODULUS_MASK))
         total = F.lit(0.0)
         for k in range(3):
             lane = F.shiftright(lifted, LANE_BITS * k).bitwiseAND(F.lit(size - 1)) - half
-            total = total + F.pow(lane - shift, F.lit(2.0))
+            total = total + F.pow(lane - (shift - whole), F.lit(2.0))
         return total
 
     spread = F.aggregate(F.slice(removed(a, b), 2, LONGS), F.lit(0.0), lambda s, x: s + squares(x))

@@ -35,3 +35,13 @@ def test_likeness_follows_the_share_of_common_parts(spark):
     assert all(0 <= r.near <= 1 for r in got)
     assert sum(abs(r.near - r.truth) for r in got) / len(got) < 0.08
     assert max(abs(r.near - r.truth) for r in got) < 0.4
+
+
+def test_likeness_of_texts_with_very_different_numbers_of_parts(spark):
+    """Two thirds and a thousandth of 300,000 comma-separated numbers."""
+    long, most, few = (",".join(map(str, range(n))) + "," for n in (300_000, 200_000, 300))
+    df = spark.createDataFrame([(long,), (most,), (few,)], "text string").select(fingerprint(F.col("text")).alias("value"))
+    long, most, few = (r.value for r in df.collect())
+    pairs = spark.createDataFrame([(long, most, 2 / 3), (most, long, 2 / 3), (long, few, 0.001)], "a array<long>, b array<long>, truth double")
+    for row in pairs.select("truth", likeness(F.col("a"), F.col("b")).alias("near")).collect():
+        assert abs(row.near - row.truth) < 0.2
