@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlens.llm.staging import summed_vector, vector_rows
+from rxlens.llm.staging import staged, summed_vector, vector_rows
 from rxlens.llm.textarrays import Words, slices
 
 TOPICS = 8
 BUCKETS = 512
 PASSES = 2
-CATEGORIES = 1_000
+LOCAL_CELLS = 50_000
 FLATTENING = 0.9
 LARGEST_WEIGHT = 2.0
 MARGINS = ("source", "lang", "topic")
@@ -82,25 +82,63 @@ def rake(totals: np.ndarray, members: list[np.ndarray], targets: list[np.ndarray
     return fitted / np.maximum(start, 1e-300)
 
 
+def raised(total):
+    """What a category's target is in proportion to: its total, an array or a column, to the power FLATTENING."""
+    return total ** FLATTENING
+
+
 def flattened(totals: np.ndarray) -> np.ndarray:
-    """Target shares that lift rare categories a little: totals to the power FLATTENING."""
-    raised = np.maximum(totals, 0.0) ** FLATTENING
-    return raised / max(raised.sum(), 1e-300)
+    """Target shares that lift rare categories a little."""
+    return _shares(raised(np.maximum(totals, 0.0)))
+
+
+def _shares(values: np.ndarray) -> np.ndarray:
+    return values / max(values.sum(), 1e-300)
+
 
+def _local_weights(cells: pd.DataFrame, targets) -> np.ndarray:
+    members, shares = [], []
+    for name in MARGINS:
+        own, names = pd.factorize(cells[name], sort=True)
+        members.append(own)
+        shares.append(_shares(targets(np.bincount(own, cells["n"], len(names)))))
+    return rake(cells["n"].to_numpy(float), members, shares, LARGEST_WEIGHT)
 
-def _category(column: str, largest: DataFrame) -> Column:
-    names = [r[0] for r in largest.collect()]
-    value = F.coalesce(F.col(column).cast("string"), F.lit(""))
-    return F.when(value.isin(names), value).otherwise("(others)") if len(names) == CATEGORIES else value
 
+def _joined_weights(cells: DataFrame, targets, rounds: int = 500) -> DataFrame:
+    """``cells`` with the column weight, raked like :func:`rake` by sums and joins for each margin.
 
-def sampling_plan(docs: DataFrame, targets=flattened) -> DataFrame:
+    Ends when no weight changes by a thousandth in a round.
+    """
+    total = float(max(cells.agg(F.sum("n")).first()[0] or 0, 1))
+    wanted = {}
+    for name in MARGINS:
+        parts = staged(cells.groupBy(name).agg(targets(F.sum("n").cast("double")).alias("part")), "mix-targets")
+        whole = float(max(parts.agg(F.sum("part")).first()[0] or 0, 1e-300))
+        wanted[name] = parts.select(name, (F.col("part") / whole * total).alias("wanted"))
+    fitted = cells.withColumn("weight", F.lit(1.0))
+    for _ in range(rounds):
+        fitted = fitted.withColumn("before", F.col("weight"))
+        for name in MARGINS:
+            sums = fitted.groupBy(name).agg(F.sum(F.col("n") * F.col("weight")).alias("sum"))
+            factors = sums.join(wanted[name], name).select(name, (F.col("wanted") / F.greatest("sum", F.lit(1e-300))).alias("factor"))
+            fitted = staged(fitted.join(factors, name).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor"), "mix-weights")
+        fitted = fitted.withColumn("weight", F.least("weight", F.lit(LARGEST_WEIGHT)))
+        change = fitted.where("n > 0").agg(F.max(F.abs(F.col("weight") - F.col("before")))).first()[0]
+        fitted = fitted.drop("before")
+        if (change or 0) < 1e-3:
+            break
+    return fitted
+
+
+def sampling_plan(docs: DataFrame, targets=raised) -> DataFrame:
     """``docs`` (doc_id, text, lang, source) as a column ``document``, with each row's mixing decision.
 
     Further columns: topic, n_tokens (words), source_group, lang_group, probability and selected.
-    ``targets`` turns the token totals of a margin's categories into target shares. Null sources
-    and languages are a category of their own; those beyond the CATEGORIES largest are one
-    together, so the table of cells has a bounded size. Null and empty texts have no tokens and
+    ``targets`` turns the token totals of a margin's categories, an array or a column, into values
+    that their target shares are in proportion to. Every source and language has its own target;
+    nulls are a category of their own. Up to LOCAL_CELLS cells are raked at once, more of them by
+    joins. Null and empty texts have no tokens and
     the chances of their cell, or 1 if all of it is empty. The decision depends on doc_id alone
     within a cell, so repeated rows stay or go together. No rows give no rows.
     """
@@ -120,33 +158,29 @@ def sampling_plan(docs: DataFrame, targets=flattened) -> DataFrame:
         rows = docs.select(F.struct(*columns).alias("document"), "text")
         return rows.mapInArrow(place, f"document {rows.schema['document'].dataType.simpleString()}, topic int, n_tokens long")
 
-    totals = placed(["source", "lang"]).groupBy("document.source", "document.lang", "topic").agg(F.sum("n_tokens").alias("n")).persist()
-    try:
-        groups = {}
-        for name in ("source", "lang"):
-            by_name = totals.groupBy(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)).agg(F.sum("n").alias("n"))
-            groups[name] = _category(name, by_name.orderBy(F.desc("n"), name).limit(CATEGORIES))
-        cells = totals.groupBy(groups["source"].alias("source"), groups["lang"].alias("lang"), "topic").agg(F.sum("n").alias("n")).toPandas()
-    finally:
-        totals.unpersist()
-    members, shares = [], []
-    for name in MARGINS:
-        own, names = pd.factorize(cells[name], sort=True)
-        members.append(own)
-        shares.append(targets(np.bincount(own, cells["n"], len(names))))
-    weights = rake(cells["n"].to_numpy(float), members, shares, LARGEST_WEIGHT)
-    weights = np.where(cells["n"] > 0, weights, weights.max(initial=0) or 1.0)
-    cells["probability"] = weights / weights.max(initial=1e-300)
-    table = docs.sparkSession.createDataFrame(
-        [tuple(r) for r in cells[["source", "lang", "topic", "probability"]].itertuples(index=False)],
-        "source_group string, lang_group string, topic int, probability double")
+    def category(name: str) -> Column:
+        return F.coalesce(F.col(f"document.{name}").cast("string"), F.lit(""))
+
+    cells = staged(placed(["source", "lang"]).groupBy(category("source").alias("source"), category("lang").alias("lang"), "topic").agg(
+        F.sum("n_tokens").alias("n")), "mix-cells")
+    local = cells.limit(LOCAL_CELLS + 1).toPandas()
+    if len(local) > LOCAL_CELLS:
+        weighted = _joined_weights(cells, targets)
+    else:
+        local["weight"] = _local_weights(local, targets)
+        weighted = docs.sparkSession.createDataFrame(
+            [tuple(r) for r in local[[*MARGINS, "n", "weight"]].itertuples(index=False)],
+            "source string, lang string, topic int, n long, weight double")
+    largest = float(weighted.where("n > 0").agg(F.max("weight")).first()[0] or 1.0)
+    table = weighted.select(F.col("source").alias("source_group"), F.col("lang").alias("lang_group"), "topic",
+                            F.when(F.col("n") > 0, F.col("weight") / largest).otherwise(1.0).alias("probability"))
+    if len(local) <= LOCAL_CELLS:
+        table = F.broadcast(table)
     chance = F.pmod(F.xxhash64(F.col("document.doc_id"), F.lit("mix")), F.lit(1 << 53)) / float(1 << 53)
-    whole = placed(docs.columns)
-    for name, group in groups.items():
-        whole = whole.withColumn(name, F.col("document")[name]).withColumn(f"{name}_group", group).drop(name)
-    return whole.join(F.broadcast(table), ["source_group", "lang_group", "topic"]).withColumn("selected", chance < F.col("probability"))
+    whole = placed(docs.columns).withColumns({"source_group": category("source"), "lang_group": category("lang")})
+    return whole.join(table, ["source_group", "lang_group", "topic"]).withColumn("selected", chance < F.col("probability"))
 
 
-def mixed(docs: DataFrame, targets=flattened) -> DataFrame:
+def mixed(docs: DataFrame, targets=raised) -> DataFrame:
     """The rows of ``docs`` that :func:`sampling_plan` selects, with their own columns."""
     return sampling_plan(docs, targets).where("selected").select("document.*")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rxlens.llm import mixing
 from rxlens.llm.mixing import flattened, mixed, rake, sampling_plan
 
 
@@ -41,3 +42,14 @@ def test_odd_rows(spark, documents):
     assert sampling_plan(docs).where("probability between 0 and 1").count() == 5
     assert mixed(docs).columns == ["doc_id", "text", "lang", "source", "topic"]
     assert mixed(documents([])).count() == 0
+
+
+def test_every_source_has_its_own_target(spark, monkeypatch):
+    """Also beyond a thousand sources, and the same by joins as at once."""
+    rows = [(k, f"word{k % 7} " * (1 + k % 5 * 20), "en" if k % 3 else "de", f"site{k % 1200}") for k in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    local = {r.document.doc_id: r for r in sampling_plan(docs).collect()}
+    assert len({r.source_group for r in local.values()}) == 1200
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 100)
+    joined = {r.document.doc_id: r.probability for r in sampling_plan(docs).collect()}
+    assert joined == pytest.approx({k: r.probability for k, r in local.items()}, abs=0.01)
