@@ -71,7 +71,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     or more are linked; component_id is the smallest doc_id reachable over links. A-Z count as
     a-z. A text shorter than ``width`` words is one n-gram. Null, empty and blank texts have
     n_shingles 0 and are linked with nothing. Rows with one doc_id are taken as one document only
-    in component_id. Other columns are ignored; an empty table gives no rows.
+    in component_id. Rows without a doc_id make no links of their own: they have the component_id of
+    documents with an equal set, or null. Other columns are ignored; an empty table gives no rows.
 
     Equal sets are one set from the start. The others are posted under their first n-grams in the
     first order, and sets that meet there form groups. Groups are compared in blocks of bounded
@@ -128,7 +129,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     met = staged(_meetings(postings), "groups")
     members = met.unionByName(met.select("leader", F.col("leader").alias("set_id")).distinct())
 
-    documents = signed.where("doc_id is not null")
+    documents = signed.where("block is null")
     sets = documents.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
     by_size = Window.partitionBy("leader").orderBy("n", "first_id")
     placed = members.join(sets, "set_id").select("leader", "first_id", "n", F.lag("n").over(by_size).alias("less"), F.lead("n").over(by_size).alias("more"))

@@ -64,3 +64,10 @@ def test_components_of_a_long_chain(spark):
     edges = [(order[k], order[k + 1]) for k in range(39)] + [(order[k], order[k + 1]) for k in range(40, 59)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {n: min(order[:40]) if n in order[:40] else min(order[40:]) for n in order}
+
+
+def test_rows_without_an_id_stay(spark):
+    rows = [(None, "one two three four five six"), (3, "one two three four five six"), (None, "seven eight"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, 2, 3), (3, 2, 3), (None, 1, None), (None, 0, None)], key=str)
