@@ -9,7 +9,7 @@ import pytest
 from rxlens import jobs
 from rxlens.sources.loaders import PublishedTables, Tables, open_tables
 
-from conftest import rows_of
+from comparison import rows_of
 
 JOBS = ["medication_adherence", "adverse_events", "drug_interactions", "check_rates", "check_height",
         "constraint_foreign_key", "patient_safety_summary"]

@@ -11,7 +11,7 @@ import pytest
 from rxlens import jobs
 from rxlens.plans.sql import available, reference_sql
 
-from conftest import duck, rows_of
+from comparison import duck, rows_of
 
 # Jobs whose input is built outside the library have their own tests.
 NOT_HERE = {"csv_scan"}
