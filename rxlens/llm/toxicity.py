@@ -165,7 +165,7 @@ def _swaps(inputs: np.ndarray, features: np.ndarray) -> np.ndarray:
         for k, own in enumerate(vectors):
             texts = int((inputs[:, own > 0] > 0).all(1).sum()) if own.any() else 0
             changes += [np.sqrt(texts / (len(kind) - 1)) * (own - other) for j, other in enumerate(vectors) if j != k and texts]
-    return np.array(changes).reshape(-1, len(features))
+    return np.array(changes).reshape(len(changes), len(features))
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
