@@ -13,6 +13,7 @@ from rxlens.llm.line_templates import without_recurring_lines
 from rxlens.llm.mixing import sampling_plan
 from rxlens.llm.ngram_join import similar_documents
 from rxlens.llm.packing import binary_sequences
+from rxlens.llm.repeated_passages import without_repeated_passages
 from rxlens.llm.staging import new_folder
 from rxlens.llm.token_files import read_token_files, write_token_files
 from rxlens.llm.toxicity import learn_toxicity, scored
@@ -90,3 +91,9 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pieces of every document in power-of-two training sequences of up to 2048 ids."""
     pieces = binary_sequences(read(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def unrepeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of 50 words that an earlier one has, and a checksum of the others."""
+    return without_repeated_passages(read(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -10,7 +10,7 @@ values (A-Z count as a-z), taken from one running sum over the slice and then mi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 3  # odd, and odd after halving one less: anagrams keep distinct low bits
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
+_CASED_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_VALUES = _CASED_VALUES[LOWER]
 _powers: list[np.ndarray] = []
 
 
@@ -69,9 +70,9 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
 
 class Words:
     """The words of a slice: ``hashes``, byte positions ``starts`` and ``ends``, and ``bounds``,
-    the range of words of each text."""
+    the range of words of each text. With ``cased``, A-Z and a-z differ."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, cased: bool = False):
         inside = ~IS_SPACE[data]
         starts, ends = inside.copy(), inside.copy()
         starts[1:] &= ~inside[:-1]
@@ -86,7 +87,7 @@ class Words:
         self.bounds = np.searchsorted(self.starts, bounds)
         powers, self._inverses = _power_tables(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=self._sums[1:])
+        np.cumsum((_CASED_VALUES if cased else _BYTE_VALUES)[data] * powers[: len(data)], out=self._sums[1:])
         self.hashes = self.between(self.starts, self.ends)
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -116,6 +117,13 @@ def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, bounds
 
 
+def range_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the hashes of ranges of ``values``, from their starts and ends."""
+    powers, inverses = _power_tables(len(values) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(values * powers[: len(values)]))
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def as_long(values: np.ndarray) -> np.ndarray:
     """64-bit hashes as Spark longs."""
     return np.ascontiguousarray(values).view(np.int64)
