@@ -40,10 +40,28 @@ def test_probabilities_sum_to_one(documents):
     model = learn_classes(documents([(1, "a b a c"), (2, "b a d"), (3, None), (4, "d d e")]))
     for before in range(word_classes.CLASSES):
         steps = 10 ** model.steps[before]
-        seen = (steps[model.classes[model.units]] * (model.counts + 0.5)).sum()
+        seen = (steps[model.classes] * (model.counts + 0.5)).sum()
         assert seen + 0.5 * steps.sum() == pytest.approx(1)
 
 
+def test_scores_follow_the_classes_of_all_words(documents, monkeypatch):
+    """Also of words that are too rare to be at hand, and of words that no training text has."""
+    monkeypatch.setattr(word_classes, "KNOWN_WORDS", 4)
+    texts = {k: " ".join(f"{'ab'[j % 2]}{(j * k) % 7}" for j in range(12)) for k in range(1, 20)} | {20: "new a1 words b2", 21: ""}
+    model = learn_classes(documents([(k, t) for k, t in texts.items() if k < 15]))
+    known = {r["word"]: (r["class"], r["n"]) for r in model.vocabulary.collect()}
+    assert len(known) == model.distinct > 10
+    for row in log_probabilities(documents(list(texts.items())), model).collect():
+        data = np.frombuffer(texts[row.doc_id].encode(), np.uint8)
+        hashes, groups, _ = word_classes._tokens(data, np.array([0, len(data)]))
+        before, total = 0, 0.0
+        for word, group in zip(hashes.view(np.int64).tolist(), groups):
+            own, n = known.get(word, (model.endings[group], 0))
+            total += model.steps[before, own] + math.log10(n + 0.5)
+            before = own
+        assert row.score == pytest.approx(total)
+
+
 def test_units_in_the_same_places_share_a_class():
     pairs = np.zeros((9, 9), int)
     for a in range(4):
