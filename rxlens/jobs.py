@@ -23,10 +23,12 @@ from rxlens.plans import exposure as E
 from rxlens.plans import ingredients as G
 from rxlens.plans import integrity
 from rxlens.plans import interactions as I
+from rxlens.plans import persistence as T
 from rxlens.plans import profile as P
 from rxlens.plans import quality as Q
 from rxlens.plans import refresh as R
 from rxlens.plans import summaries as S
+from rxlens.plans import supply
 from rxlens.plans.store import new_run_id, publish, run_dir
 from rxlens.session import checkpoint_root
 from rxlens.sources import loaders
@@ -92,6 +94,23 @@ def medication_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.adherence(t.medications, t.patients)
 
 
+def days_covered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of days on which each patient had supply of a drug, early refills carried forward."""
+    return supply.days_covered(loaders.open_tables(spark, source_dir).medications)
+
+
+def treatment_persistence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of patients still on each drug after each number of days."""
+    t = loaders.open_tables(spark, source_dir)
+    return T.persistence(T.treatments(t.medications, t.patients))
+
+
+def persistence_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether patients stay on one drug longer than on another, for every two drugs."""
+    t = loaders.open_tables(spark, source_dir)
+    return T.persistence_comparison(T.treatments(t.medications, t.patients))
+
+
 def _hospital_visits(t):
     # Only inpatient and emergency visits are read past the scan.
     return t.where("encounters", encounterclass=E.HOSPITAL_CLASSES)

@@ -19,25 +19,25 @@ GAP_DAYS = 30
 MIN_FILLS = 5
 
 
-def fill_gaps(meds: DataFrame, form: str = ORAL_TABLET, bin_days: int = 1) -> DataFrame:
-    """Per matching fill: the previous fill's stop (same patient and code) and the gap in days.
-
-    ``form`` is a case-insensitive LIKE pattern on the description.
-    """
-    fills = meds.where(F.col("description").ilike(form)).select(
+def matching_fills(meds: DataFrame, form: str = ORAL_TABLET) -> DataFrame:
+    """Fills whose description matches ``form``, a LIKE pattern that ignores letter case."""
+    return meds.where(F.col("description").ilike(form)).select(
         F.col("id").alias("medication_id"), "patient_id", "code", "description", "start", "stop"
     )
+
+
+def ordered_fills(meds: DataFrame, form: str = ORAL_TABLET, bin_days: int = 1) -> DataFrame:
+    """Matching fills with the stop of the previous one (same patient and code) and the gap in days."""
     ordered = previous_in_order(
-        fills, ["patient_id", "code"], "start", "medication_id", "stop", "previous_stop", bin_days
+        matching_fills(meds, form), ["patient_id", "code"], "start", "medication_id", "stop", "previous_stop", bin_days
     )
-    return ordered.select(
-        "medication_id",
-        "patient_id",
-        "code",
-        "description",
-        "start",
-        "previous_stop",
-        F.datediff(F.to_date("start"), F.to_date("previous_stop")).alias("gap_days"),
+    return ordered.withColumn("gap_days", F.datediff(F.to_date("start"), F.to_date("previous_stop")))
+
+
+def fill_gaps(meds: DataFrame, form: str = ORAL_TABLET, bin_days: int = 1) -> DataFrame:
+    """Per matching fill: the previous fill's stop (same patient and code) and the gap in days."""
+    return ordered_fills(meds, form, bin_days).select(
+        "medication_id", "patient_id", "code", "description", "start", "previous_stop", "gap_days"
     )
 
 
