@@ -13,15 +13,16 @@ shared checkpoint folder unless a target is given.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlens.plans import adherence as A
-from rxlens.plans import allergies, cohorts
+from rxlens.plans import allergies, cohorts, combinations
 from rxlens.plans import exposure as E
 from rxlens.plans import ingredients as G
-from rxlens.plans import integrity
+from rxlens.plans import integrity, matching
 from rxlens.plans import interactions as I
 from rxlens.plans import persistence as T
 from rxlens.plans import profile as P
@@ -30,7 +31,7 @@ from rxlens.plans import refresh as R
 from rxlens.plans import summaries as S
 from rxlens.plans import supply
 from rxlens.plans.store import new_run_id, publish, run_dir
-from rxlens.session import checkpoint_root
+from rxlens.session import checkpoint_root, use_checkpoint_root
 from rxlens.sources import loaders
 from rxlens.sources.extracts import extract_path, scan_extract
 from rxlens.sources.row_ids import with_file_order_id
@@ -190,6 +191,32 @@ def hospital_visit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.hospital_visit_rates(t.encounters, t.medications)
 
 
+def drug_combinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of three or more ingredients that many patients take at one time."""
+    return combinations.drug_combinations(loaders.open_tables(spark, source_dir).medications)
+
+
+def _matched(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Hospital visits by drug class and exposure, their pairs, both written for reuse."""
+    use_checkpoint_root(spark)
+    t = loaders.open_tables(spark, source_dir)
+    visits = matching.exposed_visits(_hospital_visits(t), t.medications, t.patients).checkpoint()
+    return visits, matching.matched_visits(visits).checkpoint()
+
+
+def matched_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hospital visits on a drug class, each with a comparable one off it; logs how comparable both sides are."""
+    visits, pairs = _matched(spark, source_dir)
+    for row in matching.matching_balance(visits, pairs).orderBy("drug_class", "exposed", "stage").collect():  # a few rows per class
+        logging.getLogger(__name__).info("balance: %s", row.asDict())
+    return pairs
+
+
+def matching_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age, gender and visit class of exposed and unexposed visits before and after pairing."""
+    return matching.matching_balance(*_matched(spark, source_dir))
+
+
 # -- summaries ------------------------------------------------------------------------------------
 
 
