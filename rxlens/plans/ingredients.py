@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlens.functions.ingredients import named_ingredients
-from rxlens.operators.intervals import DEFAULT_BIN_DAYS, overlapping_pairs
+from rxlens.operators.intervals import DEFAULT_BIN_DAYS, overlapping_pairs, point_in_interval_join
 from rxlens.plans.interactions import CLASS_RULES, INTERACTION_RULES, drug_class, mirrored_rules
 
 
@@ -47,33 +47,35 @@ def ingredient_rankings(meds: DataFrame, adherence: DataFrame, events: DataFrame
     )
 
 
-def treatment_periods(meds: DataFrame) -> DataFrame:
-    """Overlapping fills of one patient and one set of ingredients, joined into periods.
-
-    A refill series thus becomes a few rows. ``rows`` counts a period's fills, exact repeats once. A
-    fill that stops before it starts stays alone, since it has no days to join.
-    """
+def named_fills(meds: DataFrame) -> DataFrame:
+    """Fills with their ``ingredients``; rows equal but for id and letter case are one fill."""
     content = [c for c in meds.columns if c not in ("id", "description")]
-    fills = (
+    return (
         meds.withColumn("description", F.lower("description"))
         .groupBy(*content, "description").agg(F.min("id").alias("id"))
         .select("id", "patient_id", "start", "stop", F.array_sort(named_ingredients("description")).alias("ingredients"))
         .where(F.size("ingredients") > 0)
     )
-    inverted = F.col("stop") < F.col("start")
+
+
+def treatment_periods(fills: DataFrame) -> DataFrame:
+    """Overlapping fills of one patient and one set of ingredients, joined into periods.
+
+    A refill series thus becomes a few rows. ``rows`` counts a period's fills. Fills that stop before
+    they start have no days to join and are left out.
+    """
     series = Window.partitionBy("patient_id", "ingredients").orderBy("start", "id")
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
-    regular = fills.where(F.col("stop").isNull() | ~inverted)
+    regular = fills.where(F.col("stop").isNull() | (F.col("start") <= F.col("stop")))
     begins = F.when(F.max(F.col("stop").isNull()).over(earlier), False).otherwise(
         F.coalesce(F.col("start") > F.max("stop").over(earlier), F.lit(True)))
     numbered = regular.withColumn("begins", begins).withColumn("period", F.count_if("begins").over(series))
-    joined = numbered.groupBy("patient_id", "ingredients", "period").agg(
+    return numbered.groupBy("patient_id", "ingredients", "period").agg(
         F.min("id").alias("id"),
         F.min("start").alias("start"),
         F.when(~F.bool_or(F.col("stop").isNull()), F.max("stop")).alias("stop"),
         F.count(F.lit(1)).alias("rows"),
     ).drop("period")
-    return joined.unionByName(fills.where(inverted).withColumn("rows", F.lit(1).cast("bigint")))
 
 
 def coprescribed_ingredients(
@@ -87,15 +89,22 @@ def coprescribed_ingredients(
 
     Two different fills must overlap, one naming each ingredient: one fill of a combination product
     is no joint use, two overlapping ones are. Periods are compared rather than fills, so the join
-    does not grow with the number of refills.
+    does not grow with the number of refills. Only a fill that stops before it starts is compared with
+    single fills: it overlaps one that lasts from its stop to its start.
     """
-    periods = treatment_periods(meds)
+    fills = named_fills(meds)
+    periods = treatment_periods(fills)
     met = overlapping_pairs(periods, periods, ["patient_id"], "id", "start", "stop", bin_days).select(
-        "patient_id", "ingredients_a", "ingredients_b").distinct()
+        "patient_id", "ingredients_a", "ingredients_b")
+    inverted = fills.where(F.col("stop") < F.col("start")).select(
+        "patient_id", F.col("ingredients").alias("ingredients_a"), F.col("start").alias("later"), F.col("stop").alias("sooner"))
+    single = fills.select("patient_id", F.col("ingredients").alias("ingredients_b"), "start", "stop")
+    spanned = point_in_interval_join(inverted, single, "patient_id", "later", "start", "stop", bin_days).where(
+        F.col("start") <= F.col("sooner")).select("patient_id", "ingredients_a", "ingredients_b")
     within = periods.where((F.col("rows") > 1) & (F.size("ingredients") > 1)).select(
         "patient_id", F.col("ingredients").alias("ingredients_a"), F.col("ingredients").alias("ingredients_b"))
     together = (
-        met.unionByName(within)
+        met.unionByName(spanned).unionByName(within).distinct()
         .withColumn("a", F.explode("ingredients_a"))
         .withColumn("b", F.explode("ingredients_b"))
         .where(F.col("a") != F.col("b"))

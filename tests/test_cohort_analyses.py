@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,14 +54,34 @@ def test_joint_use_needs_two_fills(spark):
         # One fill stops before it starts: it overlaps only what covers both of its ends.
         ("inverted", "warfarin", "2020-01-01", None), ("inverted", "ibuprofen", "2020-03-01", "2020-02-01"),
         ("inverted", "codeine", "2020-02-10", "2020-02-20"),
+        # No single fill lasts from the stop of the other to its start.
+        ("bridged", "warfarin", "2020-01-01", "2020-01-05"), ("bridged", "warfarin", "2020-01-05", "2020-01-10"), ("bridged", "ibuprofen", "2020-01-08", "2020-01-03"),
     )
     got = {tuple(r) for r in ingredients.coprescribed_ingredients(spark, rows).collect()}
     assert got == {("ibuprofen", "warfarin", 2, "Increased bleeding risk"), ("codeine", "ibuprofen", 1, None), ("codeine", "warfarin", 1, None)}
 
 
+def test_joint_use_equals_a_comparison_of_all_fills(spark):
+    """Random fills, every third of which stops before it starts."""
+    chance = random.Random(3)
+    names = ["warfarin", "ibuprofen", "Codeine", "codeine / ibuprofen"]
+    fills = [(f"p{k % 25}", chance.choice(names), a := chance.randint(1, 28), None if chance.random() < 0.05 else min(max(a + chance.choice((-6, 3, 6)), 1), 28)) for k in range(200)]
+    expected = {}
+    for p, d, a, b in fills:
+        for q, e, c, f in fills:
+            if p == q and (d.lower(), a, b) != (e.lower(), c, f) and (f is None or a <= f) and (b is None or c <= b):
+                for x in d.lower().split(" / "):
+                    for y in e.lower().split(" / "):
+                        if x < y:
+                            expected.setdefault((x, y), set()).add(p)
+    rows = meds(spark, *[(p, d, f"2020-01-{a:02d}", b and f"2020-01-{b:02d}") for p, d, a, b in fills]).withColumn("code", F.lit("same"))
+    got = {(r.ingredient_a, r.ingredient_b): r.patients for r in ingredients.coprescribed_ingredients(spark, rows).collect()}
+    assert got == {k: len(v) for k, v in expected.items()}
+
+
 def test_refills_are_joined_into_one_period(spark):
     rows = meds(spark, *[("p", "warfarin", f"2020-{m:02d}-01", f"2020-{m + 1:02d}-01") for m in range(1, 12)], ("p", "warfarin", "2021-06-01", None))
-    got = ingredients.treatment_periods(rows).orderBy("start").select("id", "rows", F.to_date("stop")).collect()
+    got = ingredients.treatment_periods(ingredients.named_fills(rows)).orderBy("start").select("id", "rows", F.to_date("stop")).collect()
     assert [tuple(r) for r in got] == [(1, 11, dt.date(2020, 12, 1)), (12, 1, None)]
 
 
