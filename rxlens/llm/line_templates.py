@@ -1,10 +1,10 @@
 """Drops lines that recur across documents, also when some of their fields vary.
 
 Every line is put in a tree of fixed depth: by its number of words, then by its leading words.
-In its leaf it belongs to templates in which words with digits, and one part of a longer line, may
+In its leaf it belongs to templates in which words with digits, and one part of the other words, may
 be anything. A template found in enough documents is boilerplate. Copies of one document count as
-one: documents are compared by a few word pairs of each line, so that a long notice doesn't make
-short documents alike.
+one: documents are compared by word pairs of their lines, in which a line weighs as the square root
+of its words. So neither many short notices nor one long notice make different documents alike.
 """
 
 from __future__ import annotations
@@ -20,11 +20,10 @@ from rxlens.llm.ngram_join import similar_documents
 from rxlens.llm.staging import staged
 from rxlens.llm.textarrays import Words, as_long, mix, slices
 
-LEADING_WORDS = 3
+LEADING_WORDS = 2
 PARTS = 3
-LONG_LINE = 12
+LEAST_WORDS = 5  # shorter lines vary in words with digits only
 DOCUMENTS = 5
-LINE_PAIRS = 4
 COPY_PERCENT = 60
 
 _DIGIT = np.zeros(256, bool)
@@ -33,9 +32,10 @@ _DIGIT[48:58] = True
 
 def _templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of every line with words: its text, number in the text, PARTS templates, and the bounds of its
-    range in the last array, which has the LINE_PAIRS smallest hashes of each line's word pairs.
+    range in the last array, which has the smallest hashes of each line's word pairs, as many as the
+    square root of its words.
 
-    Lines of less than LONG_LINE words have one template, given PARTS times.
+    Lines of less than LEAST_WORDS words have one template, given PARTS times.
     """
     breaks = np.flatnonzero(data == 10)
     before_text = np.searchsorted(breaks, bounds[:-1])
@@ -55,24 +55,25 @@ def _templates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     part = np.where(place < LEADING_WORDS, -1, (place - LEADING_WORDS) * PARTS // np.maximum(size - LEADING_WORDS, 1))
     templates = np.empty((len(first), PARTS), np.uint64)
     for k in range(PARTS):
-        fixed = (part != k) | (size < LONG_LINE)
+        fixed = (part != k) | (size < LEAST_WORDS)
         sums = np.add.reduceat(np.where(fixed, placed, np.uint64(0)), first)
-        templates[:, k] = mix(sums + sizes.astype(np.uint64) + np.where(sizes < LONG_LINE, 0, k).astype(np.uint64) * np.uint64(1 << 32))
+        templates[:, k] = mix(sums + sizes.astype(np.uint64) + np.where(sizes < LEAST_WORDS, 0, k).astype(np.uint64) * np.uint64(1 << 32))
 
     following = np.r_[words.hashes[1:], np.uint64(0)]
     following[np.r_[first[1:], len(line)] - 1] = 0
     pairs = mix(words.hashes * np.uint64(0x9E3779B97F4A7C15) + following) >> np.uint64(28)
     pairs = np.sort(np.repeat(np.arange(len(first), dtype=np.uint64), sizes) << np.uint64(36) | pairs)
-    pairs = (pairs[place < LINE_PAIRS] & np.uint64((1 << 36) - 1)).astype(np.int64)
-    return owner[first], line[first] - before_text[owner[first]], templates, np.r_[0, np.cumsum(np.minimum(sizes, LINE_PAIRS))], pairs
+    weights = np.ceil(np.sqrt(sizes)).astype(int)
+    pairs = (pairs[place < np.repeat(weights, sizes)] & np.uint64((1 << 36) - 1)).astype(np.int64)
+    return owner[first], line[first] - before_text[owner[first]], templates, np.r_[0, np.cumsum(weights)], pairs
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with recurring lines taken out of text.
 
     A line goes if one of its templates is in DOCUMENTS or more documents that aren't copies of one
-    another. Copies, also with small changes, have COPY_PERCENT of their lines' word pairs in
-    common, of LINE_PAIRS per line. A text with no other lines than recurring ones is left whole,
+    another. Copies, also with small changes, have COPY_PERCENT of their lines' chosen word pairs in
+    common. A text with no other lines than recurring ones is left whole,
     for a comparison of whole documents.
     Null texts stay null, texts without such lines stay as they are, repeated rows are treated
     alike. The number of lines taken out is in a further column, dropped_lines, which replaces one
@@ -104,7 +105,7 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     frequent = staged(users.groupBy("template").count().where(F.col("count") >= DOCUMENTS).select("template"), "frequent-templates")
     users = staged(users.join(frequent, "template"), "template-users")
     outlines = lines.join(users.select("text_key").distinct(), "text_key").groupBy("text_key").agg(
-        F.array_join(F.flatten(F.collect_list("pairs")), " ").alias("text"), F.count("*").alias("lines"))
+        F.array_join(F.flatten(F.collect_list("pairs")), " ").alias("text"), F.countDistinct("line").alias("lines"))
     outlines = staged(outlines, "outlines")
     copies = similar_documents(outlines.withColumnRenamed("text_key", "doc_id"), width=1, percent=COPY_PERCENT)
     groups = copies.select(F.col("doc_id").alias("text_key"), "component_id")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from rxlens.llm.line_templates import without_recurring_lines
 
 
@@ -48,3 +50,52 @@ def test_a_long_notice_in_short_documents_goes_and_near_copies_stay(documents):
     copies = [(100 + k, "\n".join([*article[:k], own(20), *article[k + 1 :]])) for k in range(10)]
     got = {r.doc_id: r.text for r in without_recurring_lines(documents(rows + copies)).collect()}
     assert got == {k: text.split("\n")[0] for k, text in rows} | dict(copies)
+
+
+def words(rng, n):
+    return " ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(n))
+
+
+@pytest.mark.parametrize("notices, paragraphs", [(4, 1), (6, 2), (4, 2), (8, 3)])
+def test_pages_that_share_notices_are_no_copies(documents, notices, paragraphs):
+    """Made-up pages with own paragraphs of 150 words under the same notices of 8 words."""
+    rng = random.Random(5)
+    shared = [words(rng, 8) for _ in range(notices)]
+    own = {k: [words(rng, 150) for _ in range(paragraphs)] for k in range(60)}
+    rows = [(k, "\n".join([*shared[:2], *own[k], *shared[2:]])) for k in own]
+    got = {r.doc_id: r.text for r in without_recurring_lines(documents(rows)).collect()}
+    assert got == {k: "\n".join(p) for k, p in own.items()}
+
+
+def test_names_in_short_lines_and_repeated_rows(documents):
+    """A repeated row is treated as a single one, also if all of its lines recur."""
+    rng = random.Random(6)
+    names = [words(rng, 1) for _ in range(12)]
+    rows = [(k, f"{words(rng, 30)}\nWritten by {n} for us\n{words(rng, 30)}") for k, n in enumerate(names)]
+    expected = {k: "\n".join(text.split("\n")[::2]) for k, text in rows}
+    rows += [(50, "Written by nobody for us")] * 3 + [(51, "Written by somebody for us")]
+    got = {r.doc_id: r.text for r in without_recurring_lines(documents(rows)).collect()}
+    assert got == expected | {50: "Written by nobody for us", 51: "Written by somebody for us"}
+
+
+def test_equals_a_table_of_all_templates(documents):
+    """Lines from a small vocabulary, each compared by length, first words and fields, beside much text of its own."""
+    rng = random.Random(8)
+    rows = [(k, "\n".join(["".join(rng.choices("klmnop", k=9)) + " " + words(rng, 80),
+                           *(" ".join(rng.choice(["a", "b", "7", "x9"]) for _ in range(rng.randint(1, 7))) for _ in range(6))])) for k in range(40)]
+
+    def templates(line):
+        fixed = [w if w.isalpha() else "*" for w in line.split()]
+        rest = len(fixed) - 2
+        if len(fixed) < 5:
+            return {tuple(fixed)}
+        return {(k, *(w if at < 2 or (at - 2) * 3 // rest != k else "?" for at, w in enumerate(fixed))) for k in range(3)}
+
+    found = {}
+    for k, text in rows:
+        for line in text.split("\n"):
+            for t in templates(line):
+                found.setdefault(t, set()).add(k)
+    expected = {k: "\n".join(x for x in text.split("\n") if all(len(found[t]) < 5 for t in templates(x))) for k, text in rows}
+    assert {r.doc_id: r.text for r in without_recurring_lines(documents(rows)).collect()} == expected
+    assert len({t.count("\n") for t in expected.values()}) > 2
