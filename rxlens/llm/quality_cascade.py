@@ -77,23 +77,24 @@ def with_counts(docs: DataFrame) -> DataFrame:
         _repeat_words(w).cast("long").alias("n_repeat_words"),
     ))
     counted = docs.withColumns({
-        "counts": counts,
+        "__counts": counts,
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_dup_lines": _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")),
     })
     names = ["n_words", "word_chars", "n_repeat_words"]
-    counted = counted.withColumns({n: F.col("counts")[n] for n in names}).drop("counts")
+    counted = counted.withColumns({n: F.col("__counts")[n] for n in names}).drop("__counts")
     return counted.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
 
 
 def cascade_order(docs: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """Rule names by falling rejections per second, measured on the start of up to
-    SAMPLE_DOCUMENTS documents. The order decides the cost of a run, never its result."""
+    """Rule names by falling rejections per second, measured on the start of those of up to
+    SAMPLE_DOCUMENTS documents that pass the base counts, as only they meet the rules. The order
+    decides the cost of a run, never its result."""
     spark = docs.sparkSession
     rows = docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).take(SAMPLE_DOCUMENTS)
     if not rows:
         return list(rules)
-    sample = with_counts(spark.createDataFrame([tuple(r) for r in rows], "text string").coalesce(1))
+    sample = with_counts(spark.createDataFrame([tuple(r) for r in rows], "text string").coalesce(1)).where("not base_failed")
     sample = sample.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_REPEATS)))).persist()
 
     def measured(rule: Column) -> tuple[int, float]:
@@ -120,7 +121,8 @@ def judged(docs: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame
     the name of a result column are replaced. Every row is judged by itself, repeated ones too.
     """
     rules = default_rules() if rules is None else rules
-    rejected = F.col("base_failed")
+    # a chain of cases, since Spark evaluates what several terms of an OR share before the first of them
+    kept = F.when(F.col("base_failed"), False)
     for name in cascade_order(docs, rules):
-        rejected = rejected | F.coalesce(rules[name], F.lit(False))
-    return with_counts(docs).withColumn("kept", ~rejected)
+        kept = kept.when(rules[name], False)
+    return with_counts(docs).withColumn("kept", kept.otherwise(True))

@@ -43,8 +43,16 @@ def test_counts_and_verdicts(documents):
 
 
 def test_rejecting_and_cheap_rules_come_first(documents):
-    docs = documents([(k, "word " * 4000) for k in range(60)])
+    docs = documents([(k, " ".join(f"word{j}" for j in range(2500))) for k in range(60)])  # texts that pass the base counts
     slow = F.length(F.regexp_replace("text", "(w|o)+r?d", "x")) < 0
     assert cascade_order(docs, {"slow": slow, "all": F.col("n_words") > 5}) == ["all", "slow"]
     assert cascade_order(documents([]), default_rules()) == list(default_rules())
     assert judged(documents([])).count() == 0
+
+
+def test_rules_see_no_rejected_documents(documents):
+    """Two rules share a quotient that fails for documents without words; other columns are kept."""
+    words = F.lit(100) / F.col("n_words")
+    docs = documents([(1, None), (2, " "), (3, "one two three four five six seven eight nine ten"), (4, "a b c d e f g h i j k l m n")]).withColumn("counts", F.lit("own"))
+    got = judged(docs, {"few": words > 9, "many": words < 1})
+    assert {r.doc_id: (r.kept, r.counts) for r in got.collect()} == {1: (False, "own"), 2: (False, "own"), 3: (False, "own"), 4: (True, "own")}
