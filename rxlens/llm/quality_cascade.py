@@ -24,16 +24,16 @@ def share(part: Column, whole: Column) -> Column:
 def default_rules() -> dict[str, Column]:
     """Conditions under which a document is rejected, over its text and its counts.
 
-    They find tables and markup (many symbols), shouting, text that is hardly letters, broken or
-    endless words, words said over and over, and documents made of the same lines.
+    They find tables and markup (many symbols), text that is hardly letters or mostly capitals, broken or
+    endless words, exclamations, words said over and over, and documents made of the same lines.
     """
     text = F.col("text")
     return {
         "symbols": share(F.col("n_symbols"), F.col("n_words")) > 0.1,
         "word_length": ~share(F.col("word_chars"), F.col("n_words")).between(2, 20),
         "repeated_lines": share(F.col("n_dup_lines"), F.regexp_count(text, F.lit(r"\n")) + 1) > 0.5,
-        "capitals": F.regexp_count(text, F.lit(r"\p{Lu}")) > 0.5 * F.regexp_count(text, F.lit(r"\p{L}")),
-        "letters": F.regexp_count(text, F.lit(r"\p{L}")) < 0.5 * F.col("word_chars"),
+        "letters": _let(F.regexp_count(text, F.lit(r"\p{L}")), lambda letters: (letters < 0.5 * F.col("word_chars")) | (
+            F.regexp_count(text, F.lit(r"\p{Lu}")) > 0.5 * letters)),
         "exclamations": share(F.regexp_count(text, F.lit("!!")), F.col("n_words")) > 0.2,
         "stammer": share(F.regexp_count(text, F.lit(r"(?<!\S)(\S+)(?:\s\1){3}(?!\S)")), F.col("n_words")) > 0.05,
     }
