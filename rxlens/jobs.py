@@ -191,6 +191,12 @@ def hospital_visit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.hospital_visit_rates(t.encounters, t.medications)
 
 
+def measurement_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab values and vital signs before and after patients first use a drug class."""
+    t = loaders.open_tables(spark, source_dir)
+    return cohorts.measurement_changes(t.medications, t.table("observations"))
+
+
 def drug_combinations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sets of three or more ingredients that many patients take at one time."""
     return combinations.drug_combinations(loaders.open_tables(spark, source_dir).medications)

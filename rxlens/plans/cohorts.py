@@ -124,3 +124,30 @@ def hospital_visit_rates(
     on, off = F.col("visits_on") / F.col("days_on"), F.col("visits_off") / F.col("days_off")
     comparable = (F.col("days_on") > 0) & (F.col("days_off") > 0) & (F.col("visits_off") > 0)
     return rates.withColumn("rate_ratio", F.when(comparable, on / off))
+
+
+def measurement_changes(
+    meds: DataFrame, observations: DataFrame, class_rules=CLASS_RULES, days: int = LOOK_BACK_DAYS
+) -> DataFrame:
+    """Per drug class, code and units: patients' last values before first use against the first ones after.
+
+    Values count from the ``days`` before and after the day of first use, not from that day itself; of several
+    at one moment, the one with the highest id. Only patients with both are compared. Missing units are one unit.
+    """
+    key = ["patient_id", "drug_class", "code", "units"]
+    first = classified_only(classify(meds, class_rules)).groupBy("patient_id", "drug_class").agg(
+        F.to_date(F.min("start")).alias("index_date"))
+    values = observations.where(F.col("value_numeric").isNotNull()).select("patient_id", "code", "units", "date", "id", "value_numeric")
+    passed = F.datediff(F.to_date("date"), "index_date")
+    before = F.when(passed < 0, F.struct("date", "id", "value_numeric"))
+    # of values at one moment the highest id counts, so ids fall where moments rise
+    after = F.when(passed > 0, F.struct("date", (-F.col("id")).alias("id"), "value_numeric"))
+    changes = (
+        first.join(values, "patient_id").where(F.abs(passed).between(1, days))
+        .groupBy(*key).agg(F.max(before)["value_numeric"].alias("before"), F.min(after)["value_numeric"].alias("after"))
+        .where(F.col("before").isNotNull() & F.col("after").isNotNull())
+    )
+    return changes.groupBy("drug_class", "code", "units").agg(
+        F.count(F.lit(1)).alias("patients"), F.avg("before").alias("mean_before"), F.avg("after").alias("mean_after"),
+        F.count_if(F.col("after") > F.col("before")).cast("bigint").alias("risen"),
+        F.count_if(F.col("after") < F.col("before")).cast("bigint").alias("fallen"))
