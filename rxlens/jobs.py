@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlens.plans import adherence as A
-from rxlens.plans import allergies, cohorts, combinations
+from rxlens.plans import allergies, cascades, cohorts, combinations
 from rxlens.plans import exposure as E
 from rxlens.plans import ingredients as G
 from rxlens.plans import integrity, matching
@@ -197,6 +197,11 @@ def measurement_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.measurement_changes(t.medications, t.table("observations"))
 
 
+def prescription_cascades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingredients that patients start in one order more often than chance explains."""
+    return cascades.prescription_cascades(loaders.open_tables(spark, source_dir).medications)
+
+
 def drug_combinations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sets of three or more ingredients that many patients take at one time."""
     return combinations.drug_combinations(loaders.open_tables(spark, source_dir).medications)
