@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlens.plans import adherence as A
-from rxlens.plans import allergies, cascades, cohorts, combinations
+from rxlens.plans import allergies, cascades, cohorts, combinations, dependencies
 from rxlens.plans import exposure as E
 from rxlens.plans import ingredients as G
 from rxlens.plans import integrity, matching
@@ -478,3 +478,8 @@ def profile_top_values(spark: SparkSession, source_dir: str, extract: str = "con
 
 def profile_ingredient_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.ingredient_coverage(loaders.open_tables(spark, source_dir).medications)
+
+
+def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns of the event tables determine others."""
+    return dependencies.column_dependencies(spark, loaders.open_tables(spark, source_dir))

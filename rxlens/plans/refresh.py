@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rxlens.functions.constants import constant_table
 from rxlens.plans import integrity
 from rxlens.plans.store import publish
-from rxlens.session import checkpoint_root
+from rxlens.session import checkpoint_root, remove_own_folder
 from rxlens.sources import specs
 from rxlens.sources.loaders import open_tables
 
@@ -50,8 +50,7 @@ def full_refresh(spark: SparkSession, source, target_root: str, run_id: str | No
     try:
         return _staged_refresh(spark, source, folder, target_root, run_id)
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own_folder(spark, folder)
 
 
 def _staged_refresh(spark: SparkSession, source, folder: str, target_root: str, run_id: str | None) -> DataFrame:

@@ -50,6 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that the calling job made itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def use_checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, also made the target of ``DataFrame.checkpoint()``.
 
