@@ -188,7 +188,11 @@ def flagged(tables: dict[str, DataFrame], check: Check, source: DataFrame | None
 
     ``source`` may replace the checked table with one limited to the check's population.
     """
-    df = check_input(tables, check.table, [check], source)
+    return issue_rows(check_input(tables, check.table, [check], source), check)
+
+
+def issue_rows(df: DataFrame, check: Check) -> DataFrame:
+    """Issue rows of one check over ``df``, which has every column that the check reads."""
     return df.where(check.population() & check.violation()).select(
         F.lit(check.check_name).alias("check_name"),
         F.lit(check.table).alias("table_name"),
