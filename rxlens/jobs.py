@@ -22,7 +22,7 @@ from rxlens.plans import adherence as A
 from rxlens.plans import allergies, cascades, cohorts, combinations, dependencies
 from rxlens.plans import exposure as E
 from rxlens.plans import ingredients as G
-from rxlens.plans import integrity, matching
+from rxlens.plans import increments, integrity, linkage, matching
 from rxlens.plans import interactions as I
 from rxlens.plans import persistence as T
 from rxlens.plans import profile as P
@@ -79,6 +79,12 @@ def full_refresh(spark: SparkSession, source_dir: str, target_root: str | None =
     return R.full_refresh(spark, source_dir, target_root)
 
 
+def incremental_refresh(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Bring the published tables up to date, rewriting only files with removed rows; changes per table."""
+    target_root = target_root or f"{checkpoint_root(spark)}/rxlens/tables"
+    return increments.incremental_refresh(spark, source_dir, target_root)
+
+
 # -- medication-safety analyses ----------------------------------------------------------------
 
 
@@ -483,3 +489,8 @@ def profile_ingredient_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which columns of the event tables determine others."""
     return dependencies.column_dependencies(spark, loaders.open_tables(spark, source_dir))
+
+
+def duplicate_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients registered twice under different ids."""
+    return linkage.duplicate_patients(loaders.open_tables(spark, source_dir).raw("patient_extract"))

@@ -54,7 +54,13 @@ def full_refresh(spark: SparkSession, source, target_root: str, run_id: str | No
 
 
 def _staged_refresh(spark: SparkSession, source, folder: str, target_root: str, run_id: str | None) -> DataFrame:
-    """Stages the typed tables as Parquet in the new ``folder``, checks them there and publishes them.
+    staged = stage_and_check(spark, source, folder)
+    counts = publish(spark, {s.table: staged[s.table] for s in specs.TABLES}, target_root, run_id)
+    return constant_table(spark, [(s.table, counts[s.table]) for s in specs.TABLES], "table_name string, row_count bigint")
+
+
+def stage_and_check(spark: SparkSession, source, folder: str) -> dict[str, DataFrame]:
+    """Stages the typed tables as Parquet in the new ``folder`` and runs the constraint checks there.
 
     Each extract is parsed once, and a check reads only its own columns. An unreadable value fails here.
     """
@@ -66,5 +72,4 @@ def _staged_refresh(spark: SparkSession, source, folder: str, target_root: str,
     broken = {k: v for k, v in findings.items() if v}
     if broken:
         raise ConstraintViolation(f"constraint violations, nothing written: {broken}")
-    counts = publish(spark, {s.table: staged[s.table] for s in specs.TABLES}, target_root, run_id)
-    return constant_table(spark, [(s.table, counts[s.table]) for s in specs.TABLES], "table_name string, row_count bigint")
+    return staged

@@ -3,7 +3,9 @@
 Each run writes every table below its own folder ``<root>/run=<run_id>/<table>`` and, last of
 all, a small commit marker ``<root>/run=<run_id>/_committed``. Readers resolve the newest run
 that has a marker. A run that stops midway leaves no marker and is invisible; it is simply
-run again. Nothing is deleted: older runs stay readable until an operator removes them.
+run again. Nothing is deleted: older runs stay readable until an operator removes them. A run may
+take over files of earlier runs; its marker then names the files of every table, so remove a run
+only when no later one needs it.
 """
 
 from __future__ import annotations
@@ -45,12 +47,26 @@ def publish(spark: SparkSession, frames: dict[str, DataFrame], root: str, run_id
     counts: dict[str, int] = {}
     for name, df in frames.items():
         counts[name] = write_counted(df, f"{base}/{name}")
-    marker = constant_table(spark, [(run_id, name, n) for name, n in counts.items()],
-                            "run_id string, table_name string, row_count bigint")
-    marker.coalesce(1).write.mode("errorifexists").json(f"{base}/{MARKER}")
+    commit(spark, base, counts)
     return counts
 
 
+def commit(spark: SparkSession, base: str, counts: dict[str, int], files: dict[str, list[str]] | None = None) -> None:
+    """Make the run in folder ``base`` visible; ``files`` names each table's files, from ``run=`` on."""
+    run_id = base.rsplit("/run=", 1)[1]
+    rows = [(run_id, name, n, (files or {}).get(name)) for name, n in counts.items()]
+    marker = spark.createDataFrame(rows, "run_id string, table_name string, row_count bigint, files array<string>")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{base}/{MARKER}")
+
+
+def table_paths(spark: SparkSession, base: str, name: str) -> list[str]:
+    """Where the rows of table ``name`` lie for the committed run in folder ``base``."""
+    marker = spark.read.schema("table_name string, files array<string>").json(f"{base}/{MARKER}")
+    named = marker.where((F.col("table_name") == name) & F.col("files").isNotNull()).first()
+    root = base.rsplit("/run=", 1)[0]
+    return [f"{root}/{file}" for file in named.files] if named else [f"{base}/{name}"]
+
+
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed run below ``root``, or None when there is none."""
     try:
@@ -68,4 +84,4 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     base = latest_run(spark, root)
     if base is None:
         raise FileNotFoundError(f"no committed run below {root}")
-    return spark.read.parquet(f"{base}/{name}")
+    return spark.read.parquet(*table_paths(spark, base, name))

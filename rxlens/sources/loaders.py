@@ -243,8 +243,10 @@ class PublishedTables(_TableSet):
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
+            from rxlens.plans.store import table_paths
+
             spec = specs.BY_TABLE[name]
-            self._tables[name] = self.spark.read.parquet(f"{self.base}/{name}").select(*spec.columns)
+            self._tables[name] = self.spark.read.parquet(*table_paths(self.spark, self.base, name)).select(*spec.columns)
         return self._tables[name]
 
     def where(self, name: str, **keep: tuple[str, ...]) -> DataFrame:
