@@ -10,7 +10,7 @@ from rxlens.__main__ import job_names, main
 def test_lists_every_job():
     names = job_names()
     assert {"medication_adherence", "adverse_events", "drug_interactions", "full_refresh"} <= set(names)
-    assert len(names) == 74
+    assert len(names) == 77
     assert main(["--list"]) == 0
 
 
