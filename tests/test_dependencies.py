@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from rxlens.plans import dependencies
 from rxlens.plans.dependencies import determinants
 
 
@@ -39,3 +40,14 @@ def test_an_empty_table_and_one_exception(spark):
     rows = [(i, i // 2) for i in range(1000)]
     assert determinants(spark.createDataFrame(rows, "a int, b int")) == [(["a"], "b")]
     assert determinants(spark.createDataFrame(rows + [(7, None)], "a int, b int")) == []
+
+
+def test_guesses_from_some_rows_are_checked_on_all(spark, monkeypatch):
+    """One exception among 3,000 rows, and rows are shuffled once for all sets that share a column."""
+    monkeypatch.setattr(dependencies, "ROWS_FOR_GUESSES", 100)
+    rows = [(i, i // 2, i % 5, str(i % 5)) for i in range(3000)]
+    columns = "a int, b int, c int, d string"
+    expected = [(["a"], "b"), (["a"], "c"), (["a"], "d"), (["b", "c"], "a"), (["b", "d"], "a"), (["c"], "d"), (["d"], "c")]
+    assert sorted(determinants(spark.createDataFrame(rows, columns))) == sorted(expected)
+    assert (["c"], "d") not in determinants(spark.createDataFrame(rows + [(3000, 1500, 0, "4")], columns))
+    assert dependencies._by_shared_column([0b011, 0b101, 0b010, 0b1000], [0, 1]) == [(0, [0b011, 0b101]), (1, [0b010]), (None, [0b1000])]
