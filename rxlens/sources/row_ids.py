@@ -9,8 +9,8 @@ resulting offsets are joined back onto the rows.
 * Parquet: the segment is the file and the position is the file's row index, so the rows are
   never shuffled. The offset table has one row per input file, which the driver lists anyway,
   and is broadcast.
-* CSV: a split's rows are numbered by a window over the split, which is bounded by the split
-  size (``spark.sql.files.maxPartitionBytes``), so no task ever holds more than one split.
+* CSV: the scan numbers rows in a row within each split, so a row's position is its number less
+  the split's first one. The offset table has one row per split, and the rows aren't shuffled either.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from rxlens.sources.extracts import BLOCK_COL, FILE_COL, POS_COL, POSITION_COLS
 
 
-def _offsets(counts: DataFrame, keys: list[str]) -> DataFrame:
+def _offsets(counts: DataFrame, keys: list[str], *others: str) -> DataFrame:
     """Rows before each segment, in segment order (one row per segment)."""
     before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     return counts.select(
-        *keys, F.coalesce(F.sum("n").over(before), F.lit(0)).cast("bigint").alias("_rx_offset")
+        *keys, *others, F.coalesce(F.sum("n").over(before), F.lit(0)).cast("bigint").alias("_rx_offset")
     )
 
 
@@ -48,12 +48,10 @@ def with_file_order_id(
             )
     else:
         split = [FILE_COL, BLOCK_COL]
-        numbered = df.withColumn(
-            "_rx_local", F.row_number().over(Window.partitionBy(*split).orderBy(POS_COL)) - 1
-        )
-        counts = numbered.groupBy(*split).agg(F.count(F.lit(1)).alias("n"))
-        rows = numbered.join(_offsets(counts, split), split).withColumn(
-            id_col, F.col("_rx_offset") + F.col("_rx_local") + 1
+        counts = df.groupBy(*split).agg(F.count(F.lit(1)).alias("n"), F.min(POS_COL).alias("_rx_first"))
+        offsets = _offsets(counts, split, "_rx_first")
+        rows = df.join(F.broadcast(offsets), split).withColumn(
+            id_col, F.col("_rx_offset") + F.col(POS_COL) - F.col("_rx_first") + 1
         )
     others = [c for c in df.columns if c not in POSITION_COLS and c != id_col]
     return rows.select(F.col(id_col).cast("bigint").alias(id_col), *others)

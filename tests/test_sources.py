@@ -187,3 +187,11 @@ def test_csv_delivery_loads_like_parquet(spark, data_root):
     from_csv = Tables(spark, folder, fmt="csv").medications
     from_parquet = Tables(spark, f"{data_root}/odd").medications
     assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
+
+
+def test_csv_rows_are_numbered_without_shuffling_them(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("cast(id as string) code", "repeat('x', 50) text")
+    rows.coalesce(1).write.option("header", True).csv(f"{tmp_path}/t.csv")
+    ided = with_file_order_id(scan_extract(spark, f"{tmp_path}/t.csv", "csv", with_position=True), "id", exact_positions=False)
+    assert "Window" not in ided.select("id", "text")._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert {r.id: r.code for r in ided.collect()} == {i + 1: str(i) for i in range(1000)}
