@@ -9,6 +9,8 @@ when the new run's marker is written; a delivery without changes writes no run a
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from rxlens.sources.specs import TableSpec
 KEY = ["_rx_key1", "_rx_key2"]
 # Copies of one added row made by one task.
 COPIES_AT_ONCE = 10_000
+# Row numbers sent to every task at once, at two bytes each (more only if one file has more).
+PLACES_AT_ONCE = 20_000_000
+BLOCK_ROWS = 1024
 
 
 def row_key(columns: list[str]) -> list[Column]:
@@ -38,8 +43,16 @@ def _from_run(path: Column) -> Column:
     return F.concat(F.lit("run="), F.substring_index(path, "/run=", -1))
 
 
+def _from_run_path(path: str) -> str:
+    return "run=" + path.rsplit("/run=", 1)[-1]
+
+
+def _place() -> list[Column]:
+    return [_from_run(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row")]
+
+
 def _files(df: DataFrame) -> list[str]:
-    return ["run=" + f.rsplit("/run=", 1)[1] for f in df.inputFiles()]
+    return [_from_run_path(f) for f in df.inputFiles()]
 
 
 def changed_rows(stored: DataFrame, new: DataFrame, content: list[str]) -> DataFrame:
@@ -55,7 +68,7 @@ def removed_places(stored: DataFrame, changed: DataFrame, content: list[str]) ->
 
     Copies are first counted per file, so that no task ranks more copies than one file has.
     """
-    places = stored.select(*row_key(content), _from_run(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row"))
+    places = stored.select(*row_key(content), *_place())
     places = places.join(changed.where("removed > 0").select(*KEY, "removed"), KEY)
     earlier = Window.partitionBy(*KEY).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     shares = places.groupBy(*KEY, "file", "removed").agg(F.count(F.lit(1)).alias("n")).select(
@@ -64,6 +77,33 @@ def removed_places(stored: DataFrame, changed: DataFrame, content: list[str]) ->
     return places.join(shares, [*KEY, "file"]).withColumn("rank", rank).where("rank <= share").select("file", "row")
 
 
+def first_places(new: DataFrame, changed: DataFrame, content: list[str]) -> DataFrame:
+    """File and row number of one copy of every added row."""
+    places = new.select(*row_key(content), F.struct(*_place()).alias("place"))
+    return places.join(changed.where("added > 0").select(*KEY), KEY).groupBy(*KEY).agg(F.min("place").alias("place")).select("place.*")
+
+
+def split_by_places(rows: DataFrame, places: DataFrame, at_places: bool) -> Iterator[DataFrame]:
+    """The rows of the files named in ``places``, in parts: those at the places, or all others.
+
+    Row numbers are sent to the rows, file by file, so that whole rows are never shuffled.
+    """
+    block, offset = F.floor(F.col("row") / BLOCK_ROWS).alias("block"), (F.col("row") % BLOCK_ROWS).cast("smallint")
+    batches, size = [[]], 0
+    for file, n in places.groupBy("file").count().orderBy("file").collect():  # names of files, which the driver lists anyway
+        if batches[-1] and size + n > PLACES_AT_ONCE:
+            batches.append([])
+            size = 0
+        batches[-1].append(file)
+        size += n
+    paths = {_from_run_path(f): f for f in rows.inputFiles()}
+    for files in filter(None, batches):
+        listed = places.where(F.col("file").isin(files)).groupBy("file", block).agg(F.collect_list(offset).alias("places"))
+        part = rows.sparkSession.read.schema(rows.schema).parquet(*[paths[f] for f in files]).select("*", *_place()).select("*", block)
+        found = F.coalesce(F.array_contains("places", offset), F.lit(False))
+        yield part.join(F.broadcast(listed), ["file", "block"], "left").where(found == at_places).select(*rows.columns)
+
+
 def added_rows(new: DataFrame, changed: DataFrame, content: list[str]) -> DataFrame:
     """The added rows, each as often as it was added."""
     rows = new.select(*content, *row_key(content)).join(changed.where("added > 0").select(*KEY, "added"), KEY).dropDuplicates(KEY)
@@ -84,14 +124,14 @@ def _update_table(spark: SparkSession, spec: TableSpec, stored: DataFrame, new:
     if removed:
         removed_places(stored, changed, content).write.parquet(f"{scratch}/removed")
         places = spark.read.parquet(f"{scratch}/removed")
-        touched = {r.file for r in places.select("file").distinct().collect()}  # names of files, which the driver lists anyway
-        root = target.rsplit("/run=", 1)[0]
-        rows = spark.read.parquet(*[f"{root}/{f}" for f in sorted(touched)]).select(
-            *spec.columns, _from_run(F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row"))
-        rows.join(places, ["file", "row"], "left_anti").select(*spec.columns).write.parquet(f"{target}/kept")
+        touched = {r.file for r in places.select("file").distinct().collect()}
+        for part in split_by_places(stored, places, at_places=False):
+            part.select(*spec.columns).write.mode("append").parquet(f"{target}/kept")
         files = [f for f in files if f not in touched] + _files(spark.read.parquet(f"{target}/kept"))
     if added:
-        rows = added_rows(new, changed, content)
+        first_places(new, changed, content).write.parquet(f"{scratch}/first")
+        found = split_by_places(new, spark.read.parquet(f"{scratch}/first"), at_places=True)
+        rows = added_rows(reduce(DataFrame.unionAll, found), changed, content)
         if spec.surrogate_id:
             rows.write.parquet(f"{scratch}/added")
             highest = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
@@ -112,7 +152,7 @@ def incremental_refresh(spark: SparkSession, source, target_root: str) -> DataFr
     if base is None:
         raise FileNotFoundError(f"no committed run below {target_root}; run full_refresh first")
     target = run_dir(target_root, new_run_id())
-    folder = f"{checkpoint_root(spark)}/rxlens-refresh-{uuid.uuid4().hex}"
+    folder = run_dir(f"{checkpoint_root(spark)}/rxlens-refresh", uuid.uuid4().hex)  # files are named from run= on
     report, files = [], {}
     try:
         staged = stage_and_check(spark, open_tables(spark, source), folder)

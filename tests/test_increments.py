@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxlens import jobs
-from rxlens.plans.increments import added_rows, changed_rows, removed_places
+from rxlens.plans.increments import added_rows, changed_rows, removed_places, split_by_places
 from rxlens.plans.refresh import ConstraintViolation
 from rxlens.plans.store import latest_run
 from rxlens.sources import specs
@@ -63,3 +63,17 @@ def test_copies_of_one_row(spark):
     assert sorted(tuple(r)[2:] for r in changed.collect()) == [(0, 24_998), (3, 0)]
     assert removed_places(stored, changed, ["x", "y"]).distinct().count() == 3
     assert added_rows(new, changed, ["x", "y"]).groupBy("x", "y").count().collect() == [(None, "a", 24_998)]
+
+
+def test_rows_at_places_are_found_without_shuffling_rows(spark, monkeypatch):
+    """Also when the row numbers are sent in several parts."""
+    monkeypatch.setattr("rxlens.plans.increments.PLACES_AT_ONCE", 500)
+    folder = tempfile.mkdtemp(prefix="rxlens-places-") + "/run=1/t"
+    spark.range(9_000).repartition(3).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    place = "concat('run=', substring_index(_metadata.file_path, '/run=', -1)) file", "_metadata.row_index row"
+    places = stored.where("id % 7 = 0").selectExpr(*place)
+    for at_places in (True, False):
+        parts = list(split_by_places(stored, places, at_places))
+        assert len(parts) == 3 and not any("hashpartitioning(id" in p._jdf.queryExecution().toString() for p in parts)
+        assert sorted(r.id for p in parts for r in p.collect()) == [i for i in range(9_000) if (i % 7 == 0) == at_places]
