@@ -60,7 +60,7 @@ def _covariance(rows: DataFrame, width: int, project: Callable[[np.ndarray], np.
     return total[:-1, :-1] - np.outer(total[-1, :-1], total[-1, :-1])
 
 
-def whitened(vectors: DataFrame, components: int = 32, scale: float = 65536) -> DataFrame:
+def whitened(vectors: DataFrame, components: int = 32, scale: float = 65536, keep_constant: bool = False) -> DataFrame:
     """A row for every vector of ``vectors`` (vec_id, embedding) and each of its first ``components``.
 
     Entries become whole numbers, floor(scale * entry), so that sums are exact. Components are the unit
@@ -72,9 +72,10 @@ def whitened(vectors: DataFrame, components: int = 32, scale: float = 65536) ->
 
     Vectors that are null or have a null or infinite entry or a NaN are dropped. Shorter vectors end in zeros.
     Repeated rows count as often as they occur. Directions without variance are no components, so
-    equal vectors give no rows, nor does an empty table. Other columns are ignored. The width of a
-    vector squared, and the largest entry times the number of vectors, must fit in a task's memory
-    and in 63 bits.
+    equal vectors give no rows, nor does an empty table. With ``keep_constant`` such directions are
+    the last components: whitened is null there, explained is 0, and identity_error leaves them out.
+    Other columns are ignored. The width of a vector squared, and the largest entry times the number
+    of vectors, must fit in a task's memory and in 63 bits.
     """
     codes = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     rows = vectors.where(finite(F.col("embedding"))).select(codes.alias("codes"), "vec_id")
@@ -94,13 +95,16 @@ def whitened(vectors: DataFrame, components: int = 32, scale: float = 65536) ->
     inner = _covariance(rows, width, lambda codes: centred(codes) @ basis, n, width)
     values, turn = np.linalg.eigh(inner)
     largest = np.argsort(-values, kind="stable")[:components]
-    largest = largest[values[largest] > LEAST_SHARE * max(values.max(), 0)]
-    directions = basis @ turn[:, largest] / np.sqrt(values[largest])
-    explained, size = values[largest] / np.trace(inner), len(largest)
+    varied = largest[values[largest] > LEAST_SHARE * max(values.max(), 0)]
+    size = len(largest) if keep_constant else len(varied)
     if not size:
         return vectors.sparkSession.createDataFrame([], schema)
+    constant = np.arange(size) >= len(varied)
+    directions, explained = np.zeros((width, size)), np.zeros(size)
+    directions[:, ~constant] = basis @ turn[:, varied] / np.sqrt(values[varied])
+    explained[~constant] = values[varied] / np.trace(inner)
     measured = _covariance(rows, width, lambda codes: centred(codes) @ directions, n, size)
-    error = float(np.abs(measured - np.eye(size)).max())
+    error = float(np.abs(measured - np.diag(~constant)).max())
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, codes in _steps(batches, width):
@@ -111,7 +115,7 @@ def whitened(vectors: DataFrame, components: int = 32, scale: float = 65536) ->
             count = len(each)
             yield pa.record_batch([
                 part.column(1).take(each), pa.array(np.tile(np.arange(1, size + 1, dtype=np.int32), len(part))), pa.array(np.full(count, n)),
-                deviation.take(each), pa.array((apart / n @ directions).ravel()), pa.array(np.tile(explained, len(part))), pa.array(np.full(count, error)),
+                deviation.take(each), pa.array((apart / n @ directions).ravel(), mask=np.tile(constant, len(part))), pa.array(np.tile(explained, len(part))), pa.array(np.full(count, error)),
             ], names=["vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"])
 
     return rows.mapInArrow(project, schema)
